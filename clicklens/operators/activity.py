@@ -60,3 +60,54 @@ def hourly_action_counts(actions: DataFrame) -> DataFrame:
     return actions.groupBy(
         F.substring("action_time", 1, 13).alias("hour"), action.alias("action")
     ).agg(F.count(F.lit(1)).alias("n"))
+
+
+# DuckDB SQL expression: the action kind of a row.
+ACTION_KIND_SQL = """
+CASE
+  WHEN click_category_id IS NOT NULL AND click_category_id <> -1 THEN 'click'
+  WHEN order_category_ids IS NOT NULL AND order_category_ids <> 'null' THEN 'order'
+  WHEN pay_category_ids IS NOT NULL AND pay_category_ids <> 'null' THEN 'pay'
+  ELSE 'none'
+END"""
+
+# DuckDB SQL: per user and event day, actions, sessions and counted actions.
+USER_DAILY_ACTIVITY_SQL = f"""
+WITH a AS (SELECT *, {ACTION_KIND_SQL} AS action FROM user_visit_action)
+SELECT user_id, substr(action_time, 1, 10) AS day, count(*) AS n_actions,
+  count(DISTINCT session_id) AS n_sessions,
+  count(*) FILTER (WHERE action = 'click') AS n_clicks,
+  count(*) FILTER (WHERE action = 'order') AS n_orders,
+  count(*) FILTER (WHERE action = 'pay') AS n_pays
+FROM a GROUP BY ALL
+"""
+
+# DuckDB SQL: the twenty most searched keywords.
+TOP_SEARCH_KEYWORDS_SQL = """
+WITH c AS (
+  SELECT search_keyword AS keyword, count(*) AS searches, count(DISTINCT session_id) AS sessions
+  FROM user_visit_action WHERE search_keyword IS NOT NULL AND search_keyword <> 'null'
+  GROUP BY ALL ORDER BY searches DESC, keyword LIMIT 20
+)
+SELECT keyword, searches, sessions,
+  CAST(row_number() OVER (ORDER BY searches DESC, keyword) AS BIGINT) AS position
+FROM c
+"""
+
+# DuckDB SQL: clicks and clicking sessions per clicked product id.
+PRODUCT_CLICK_COUNTS_SQL = """
+SELECT click_product_id AS product_id, count(*) AS clicks, count(DISTINCT session_id) AS sessions
+FROM user_visit_action
+WHERE click_category_id IS NOT NULL AND click_category_id <> -1
+  AND click_product_id IS NOT NULL AND click_product_id <> -1
+GROUP BY ALL
+"""
+
+# DuckDB SQL: rows per hour and action, a search first.
+HOURLY_ACTION_COUNTS_SQL = f"""
+SELECT substr(action_time, 1, 13) AS hour,
+  CASE WHEN search_keyword IS NOT NULL AND search_keyword <> 'null' THEN 'search' ELSE {ACTION_KIND_SQL} END
+    AS action,
+  count(*) AS n
+FROM user_visit_action GROUP BY ALL
+"""

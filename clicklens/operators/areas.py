@@ -219,3 +219,133 @@ def area_daily_product_clicks(actions: DataFrame, products: DataFrame, cities: D
     day = F.substring("action_time", 1, 10).alias("day")
     enriched = _enrich_cells(_cells(actions, day), products, cities)
     return enriched.groupBy("day", *GROUP).agg(F.sum("n").alias("ct"))
+
+
+# DuckDB SQL: action rows joined to product and city.
+ENRICHED_CLICKS_SQL = """
+SELECT ci.city_id, ci.city_name, ci.area, pi.product_name
+FROM user_visit_action AS uv
+JOIN product_info AS pi ON uv.click_product_id = pi.product_id
+JOIN city_info AS ci ON uv.city_id = ci.city_id
+WHERE uv.click_product_id <> -1
+"""
+
+# DuckDB SQL: enriched clicks per (area, product_name).
+AREA_PRODUCT_CLICKS_SQL = f"""
+SELECT area, product_name, count(*) AS ct FROM ({ENRICHED_CLICKS_SQL}) AS e GROUP BY ALL
+"""
+
+# DuckDB SQL: enriched clicks per named city of each group.
+CITY_CLICK_HISTOGRAM_SQL = f"""
+SELECT area, product_name, city_name, count(*) AS n FROM ({ENRICHED_CLICKS_SQL}) AS e
+WHERE city_name IS NOT NULL GROUP BY ALL
+"""
+
+_CITY_RANKS_SQL = f"""
+SELECT area, product_name, city_name, n,
+  row_number() OVER (PARTITION BY area, product_name ORDER BY n DESC, city_name) AS position,
+  CAST(n AS DOUBLE) / sum(n) OVER (PARTITION BY area, product_name) AS share
+FROM ({CITY_CLICK_HISTOGRAM_SQL}) AS h
+"""
+
+_CITY_GROUPS_SQL = f"""
+WITH top AS (
+  SELECT area, product_name, count(*) AS k,
+    max(CASE WHEN position = 1 THEN city_name END) AS c1, max(CASE WHEN position = 1 THEN share END) AS s1,
+    max(CASE WHEN position = 2 THEN city_name END) AS c2, max(CASE WHEN position = 2 THEN share END) AS s2
+  FROM ({_CITY_RANKS_SQL}) AS r WHERE position <= 2 GROUP BY ALL
+)
+SELECT g.area, g.product_name, g.ct, top.c1, top.s1, top.c2, top.s2, coalesce(top.k, 0) AS k,
+  CASE
+    WHEN top.s1 IS NULL THEN CAST(1.0 AS DOUBLE)
+    WHEN top.s2 IS NULL THEN CAST(1.0 AS DOUBLE) - top.s1
+    ELSE (CAST(1.0 AS DOUBLE) - top.s1) - top.s2
+  END AS other
+FROM ({AREA_PRODUCT_CLICKS_SQL}) AS g
+LEFT JOIN top ON g.area IS NOT DISTINCT FROM top.area AND g.product_name IS NOT DISTINCT FROM top.product_name
+"""
+
+
+def _remark_sql(separator: str, leading_zero: bool) -> str:
+    def pct(x: str) -> str:
+        text = f"printf('%.1f%%', {x} * 100)"
+        return text if leading_zero else f"regexp_replace({text}, '^(-?)0\\.', '\\1.')"
+
+    return (
+        f"concat_ws(',', c1 || '{separator}' || {pct('s1')}, c2 || '{separator}' || {pct('s2')}, "
+        f"'{OTHER_LABEL}{separator}' || {pct('other')})"
+    )
+
+
+# DuckDB SQL: two leading cities and the other share of each group.
+CITY_SHARES_SQL = f"""
+SELECT area, product_name, CAST(position AS BIGINT) AS position, city_name, share
+FROM ({_CITY_RANKS_SQL}) AS r WHERE position <= 2
+UNION ALL
+SELECT area, product_name, CAST(k + 1 AS BIGINT) AS position, CAST(NULL AS VARCHAR) AS city_name, other AS share
+FROM ({_CITY_GROUPS_SQL}) AS g
+"""
+
+# DuckDB SQL: the city remark of each group.
+CITY_REMARK_SQL = f"""
+SELECT area, product_name, {_remark_sql(':', True)} AS remark FROM ({_CITY_GROUPS_SQL}) AS g
+"""
+
+# DuckDB SQL: the compact city remark of each group.
+CITY_REMARK_COMPACT_SQL = f"""
+SELECT area, product_name, {_remark_sql('', False)} AS remark FROM ({_CITY_GROUPS_SQL}) AS g
+"""
+
+# DuckDB SQL: rank of every product name within its area.
+AREA_PRODUCT_RANKS_SQL = f"""
+SELECT area, product_name, ct, CAST(rank() OVER (PARTITION BY area ORDER BY ct DESC) AS BIGINT) AS rk
+FROM ({AREA_PRODUCT_CLICKS_SQL}) AS g
+"""
+
+
+def _area_top_products_sql(separator: str, leading_zero: bool) -> str:
+    return f"""
+WITH r AS (
+  SELECT *, rank() OVER (PARTITION BY area ORDER BY ct DESC) AS rk FROM ({_CITY_GROUPS_SQL}) AS g
+)
+SELECT area, product_name, ct, {_remark_sql(separator, leading_zero)} AS remark FROM r WHERE rk <= 3
+"""
+
+
+# DuckDB SQL: the area report, and its variant with the compact remark.
+AREA_TOP_PRODUCTS_SQL = _area_top_products_sql(":", True)
+AREA_TOP_PRODUCTS_COMPACT_SQL = _area_top_products_sql("", False)
+
+# DuckDB SQL: clicks per area and category, top three ranks per area.
+AREA_CATEGORY_CLICKS_SQL = """
+WITH c AS (
+  SELECT ci.area, CAST(uv.click_category_id AS VARCHAR) AS category_id, count(*) AS clicks
+  FROM user_visit_action AS uv JOIN city_info AS ci ON uv.city_id = ci.city_id
+  WHERE uv.click_category_id IS NOT NULL AND uv.click_category_id <> -1
+  GROUP BY ALL
+), r AS (
+  SELECT *, CAST(rank() OVER (PARTITION BY area ORDER BY clicks DESC) AS BIGINT) AS rk FROM c
+)
+SELECT area, category_id, clicks, rk FROM r WHERE rk <= 3
+"""
+
+# DuckDB SQL: top three product names of each city.
+CITY_TOP_PRODUCTS_SQL = f"""
+WITH c AS (
+  SELECT city_id, min(city_name) AS city_name, product_name, count(*) AS ct
+  FROM ({ENRICHED_CLICKS_SQL}) AS e GROUP BY city_id, product_name
+), r AS (
+  SELECT *, CAST(rank() OVER (PARTITION BY city_id ORDER BY ct DESC) AS BIGINT) AS rk FROM c
+)
+SELECT city_id, city_name, product_name, ct, rk FROM r WHERE rk <= 3
+"""
+
+# DuckDB SQL: enriched clicks per day, area and product name.
+AREA_DAILY_PRODUCT_CLICKS_SQL = """
+SELECT substr(uv.action_time, 1, 10) AS day, ci.area, pi.product_name, count(*) AS ct
+FROM user_visit_action AS uv
+JOIN product_info AS pi ON uv.click_product_id = pi.product_id
+JOIN city_info AS ci ON uv.city_id = ci.city_id
+WHERE uv.click_product_id <> -1
+GROUP BY ALL
+"""

@@ -122,3 +122,74 @@ def category_conversion_rates(actions: DataFrame) -> DataFrame:
             "pay_per_order"
         ),
     )
+
+
+# DuckDB SQL: one row per (action, category) with the click-hides-order-
+# hides-payment rule; the base of the category reference queries below.
+CATEGORY_ACTIONS_SQL = """
+WITH a AS (
+  SELECT session_id, action_time, click_category_id, order_category_ids, pay_category_ids,
+    CASE
+      WHEN click_category_id IS NOT NULL AND click_category_id <> -1 THEN 'click'
+      WHEN order_category_ids IS NOT NULL AND order_category_ids <> 'null' THEN 'order'
+      WHEN pay_category_ids IS NOT NULL AND pay_category_ids <> 'null' THEN 'pay'
+      ELSE 'none'
+    END AS action
+  FROM user_visit_action
+), u AS (
+  SELECT session_id, action_time, CAST(click_category_id AS VARCHAR) AS category_id, action
+  FROM a WHERE action = 'click'
+  UNION ALL
+  SELECT session_id, action_time, unnest(string_split(order_category_ids, ',')) AS category_id, action
+  FROM a WHERE action = 'order'
+  UNION ALL
+  SELECT session_id, action_time, unnest(string_split(pay_category_ids, ',')) AS category_id, action
+  FROM a WHERE action = 'pay'
+)
+SELECT session_id, action_time, category_id, action FROM u WHERE category_id <> ''
+"""
+
+# DuckDB SQL: rows per (category, action kind).
+CATEGORY_ACTION_COUNTS_SQL = f"""
+SELECT category_id, action, count(*) AS n FROM ({CATEGORY_ACTIONS_SQL}) AS ca GROUP BY ALL
+"""
+
+# DuckDB SQL: click, order and payment counts per category.
+CATEGORY_TOTALS_SQL = f"""
+SELECT category_id,
+  CAST(count(*) FILTER (WHERE action = 'click') AS BIGINT) AS click_count,
+  CAST(count(*) FILTER (WHERE action = 'order') AS BIGINT) AS order_count,
+  CAST(count(*) FILTER (WHERE action = 'pay') AS BIGINT) AS pay_count
+FROM ({CATEGORY_ACTIONS_SQL}) AS ca GROUP BY category_id
+"""
+
+# DuckDB SQL: the ten most popular categories.
+TOP_CATEGORIES_SQL = f"""
+SELECT * FROM ({CATEGORY_TOTALS_SQL}) AS t
+ORDER BY click_count DESC, order_count DESC, pay_count DESC, category_id
+LIMIT 10
+"""
+
+# DuckDB SQL: the ten most popular categories of each event day.
+DAILY_TOP_CATEGORIES_SQL = f"""
+WITH t AS (
+  SELECT substr(action_time, 1, 10) AS day, category_id,
+    CAST(count(*) FILTER (WHERE action = 'click') AS BIGINT) AS click_count,
+    CAST(count(*) FILTER (WHERE action = 'order') AS BIGINT) AS order_count,
+    CAST(count(*) FILTER (WHERE action = 'pay') AS BIGINT) AS pay_count
+  FROM ({CATEGORY_ACTIONS_SQL}) AS ca GROUP BY ALL
+), r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY click_count DESC, order_count DESC,
+    pay_count DESC, category_id) AS BIGINT) AS position
+  FROM t
+)
+SELECT day, category_id, click_count, order_count, pay_count, position FROM r WHERE position <= 10
+"""
+
+# DuckDB SQL: orders per click and payments per order of each category.
+CATEGORY_CONVERSION_RATES_SQL = f"""
+SELECT category_id, click_count, order_count, pay_count,
+  CASE WHEN click_count = 0 THEN NULL ELSE CAST(order_count AS DOUBLE) / click_count END AS order_per_click,
+  CASE WHEN order_count = 0 THEN NULL ELSE CAST(pay_count AS DOUBLE) / order_count END AS pay_per_order
+FROM ({CATEGORY_TOTALS_SQL}) AS t
+"""

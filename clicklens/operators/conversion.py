@@ -227,3 +227,103 @@ def session_page_paths(actions: DataFrame, partitions: int | None = None) -> Dat
         F.col("first").alias("first_time"),
         F.col("last").alias("last_time"),
     )
+
+
+def _hop_condition(path: Sequence[int]) -> str:
+    return " OR ".join(f"(from_page = {a} AND to_page = {b})" for a, b in path_hops(path)) or "FALSE"
+
+
+def _sources_list(path: Sequence[int]) -> str:
+    return ", ".join(str(a) for a in sorted({a for a, _ in path_hops(path)})) or "NULL"
+
+
+# DuckDB SQL: every row with the next page of its session.
+SESSION_TRANSITIONS_SQL = """
+SELECT session_id, action_time, page_id,
+  lead(page_id) OVER (PARTITION BY session_id ORDER BY action_time, page_id) AS next_page_id
+FROM user_visit_action
+"""
+
+_MOVES_SQL = f"""
+SELECT action_time, page_id AS from_page, next_page_id AS to_page
+FROM ({SESSION_TRANSITIONS_SQL}) AS t WHERE next_page_id IS NOT NULL
+"""
+
+# DuckDB SQL: rows on each source page of the default path.
+PAGE_VISIT_COUNTS_SQL = f"""
+SELECT page_id, count(*) AS visit_count FROM user_visit_action
+WHERE page_id IN ({_sources_list(DEFAULT_PATH)}) GROUP BY page_id
+"""
+
+# DuckDB SQL: moves along each hop of the default path.
+PAGE_HOP_COUNTS_SQL = f"""
+SELECT from_page, to_page, count(*) AS hop_count FROM ({_MOVES_SQL}) AS m
+WHERE {_hop_condition(DEFAULT_PATH)} GROUP BY ALL
+"""
+
+# DuckDB SQL: single-hop conversion along the default path.
+PAGE_CONVERSION_SQL = f"""
+WITH r AS (
+  SELECT h.from_page, h.to_page, h.hop_count, v.visit_count,
+    CAST(h.hop_count AS DOUBLE) / v.visit_count AS rate
+  FROM ({PAGE_HOP_COUNTS_SQL}) AS h JOIN ({PAGE_VISIT_COUNTS_SQL}) AS v ON h.from_page = v.page_id
+)
+SELECT CAST(from_page AS VARCHAR) || '->' || CAST(to_page AS VARCHAR) AS hop, from_page, to_page,
+  hop_count, visit_count, rate,
+  regexp_replace(printf('%.2f%%', rate * 100), '^(-?)0\\.', '\\1.') AS rate_text
+FROM r
+"""
+
+# DuckDB SQL: conversion of every page pair that occurs as a move.
+PAGE_CONVERSION_ALL_HOPS_SQL = f"""
+WITH h AS (SELECT from_page, to_page, count(*) AS hop_count FROM ({_MOVES_SQL}) AS m GROUP BY ALL),
+v AS (SELECT page_id, count(*) AS visit_count FROM user_visit_action GROUP BY page_id)
+SELECT from_page, to_page, hop_count, visit_count, CAST(hop_count AS DOUBLE) / visit_count AS rate
+FROM h JOIN v ON h.from_page = v.page_id
+"""
+
+# DuckDB SQL: conversion along the default path per event day.
+DAILY_PAGE_CONVERSION_SQL = f"""
+WITH h AS (
+  SELECT substr(action_time, 1, 10) AS day, from_page, to_page, count(*) AS hop_count
+  FROM ({_MOVES_SQL}) AS m WHERE {_hop_condition(DEFAULT_PATH)} GROUP BY ALL
+), v AS (
+  SELECT substr(action_time, 1, 10) AS day, page_id, count(*) AS visit_count FROM user_visit_action
+  WHERE page_id IN ({_sources_list(DEFAULT_PATH)}) GROUP BY ALL
+)
+SELECT h.day, CAST(from_page AS VARCHAR) || '->' || CAST(to_page AS VARCHAR) AS hop, from_page, to_page,
+  hop_count, visit_count, CAST(hop_count AS DOUBLE) / visit_count AS rate
+FROM h JOIN v ON h.day = v.day AND h.from_page = v.page_id
+"""
+
+# DuckDB SQL: the twenty most frequent runs of three pages.
+TOP_PAGE_SEQUENCES_SQL = """
+WITH t AS (
+  SELECT page_id AS page1,
+    lead(page_id) OVER (PARTITION BY session_id ORDER BY action_time, page_id) AS page2,
+    lead(page_id, 2) OVER (PARTITION BY session_id ORDER BY action_time, page_id) AS page3
+  FROM user_visit_action
+), c AS (
+  SELECT page1, page2, page3, count(*) AS n FROM t WHERE page3 IS NOT NULL GROUP BY ALL
+  ORDER BY n DESC, page1, page2, page3 LIMIT 20
+)
+SELECT page1, page2, page3, n,
+  CAST(row_number() OVER (ORDER BY n DESC, page1, page2, page3) AS BIGINT) AS position
+FROM c
+"""
+
+# DuckDB SQL: sessions entering and leaving on each page.
+ENTRY_EXIT_PAGES_SQL = """
+WITH r AS (
+  SELECT page_id,
+    row_number() OVER (PARTITION BY session_id ORDER BY action_time, page_id) AS rf,
+    row_number() OVER (PARTITION BY session_id ORDER BY action_time DESC, page_id DESC) AS rl
+  FROM user_visit_action
+), e AS (
+  SELECT page_id, TRUE AS is_entry FROM r WHERE rf = 1
+  UNION ALL
+  SELECT page_id, FALSE AS is_entry FROM r WHERE rl = 1
+)
+SELECT page_id, count(*) FILTER (WHERE is_entry) AS entries, count(*) FILTER (WHERE NOT is_entry) AS exits
+FROM e GROUP BY page_id
+"""

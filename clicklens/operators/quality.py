@@ -114,3 +114,66 @@ def action_log_bad_lines(lines: DataFrame) -> DataFrame:
 def union_all(frames: list[DataFrame]) -> DataFrame:
     """Union frames with the same columns by name."""
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+_ACTION_COLUMN_LIST = ", ".join(ACTION_COLUMNS)
+
+# DuckDB SQL: action rows delivered more than once.
+DUPLICATE_ACTION_ROWS_SQL = f"""
+SELECT {_ACTION_COLUMN_LIST}, count(*) AS copies FROM user_visit_action
+GROUP BY ALL HAVING count(*) >= 2
+"""
+
+# DuckDB SQL: each distinct action row once.
+ACTION_DEDUP_SQL = f"SELECT DISTINCT {_ACTION_COLUMN_LIST} FROM user_visit_action"
+
+# DuckDB SQL: rows logged under another date than their event day.
+LATE_ACTIONS_SQL = """
+SELECT date, substr(action_time, 1, 10) AS action_day, count(*) AS n FROM user_visit_action
+WHERE date IS DISTINCT FROM substr(action_time, 1, 10) GROUP BY ALL
+"""
+
+# DuckDB SQL: clicked product ids missing from the catalog.
+DANGLING_PRODUCT_CLICKS_SQL = """
+SELECT click_product_id, count(*) AS clicks FROM user_visit_action
+WHERE click_product_id IS NOT NULL AND click_product_id <> -1
+  AND click_product_id NOT IN (SELECT product_id FROM product_info WHERE product_id IS NOT NULL)
+GROUP BY ALL
+"""
+
+# DuckDB SQL: action city ids missing from the catalog.
+DANGLING_CITY_ACTIONS_SQL = """
+SELECT city_id, count(*) AS n FROM user_visit_action
+WHERE city_id NOT IN (SELECT city_id FROM city_info WHERE city_id IS NOT NULL)
+GROUP BY ALL
+"""
+
+# DuckDB SQL: catalog ids listed more than once.
+CATALOG_KEY_CONFLICTS_SQL = """
+SELECT 'product_info' AS catalog, product_id AS id, count(*) AS copies,
+  count(DISTINCT (product_id, product_name)) AS variants
+FROM product_info GROUP BY product_id HAVING count(*) >= 2
+UNION ALL
+SELECT 'city_info' AS catalog, city_id AS id, count(*) AS copies,
+  count(DISTINCT (city_id, city_name, area)) AS variants
+FROM city_info GROUP BY city_id HAVING count(*) >= 2
+"""
+
+# DuckDB SQL: rows per list column and anomaly.
+ID_LIST_ANOMALIES_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{column}' AS "column", anomaly, count(*) AS "rows" FROM (
+  SELECT unnest([
+    CASE WHEN list_contains(items, '') THEN '{EMPTY_ITEM}' END,
+    CASE WHEN len(list_filter(items, lambda x: regexp_matches(x, '^\\s|\\s$'))) > 0 THEN '{PADDED_ITEM}' END,
+    CASE WHEN len(list_distinct(list_filter(items, lambda x: x <> ''))) < len(list_filter(items, lambda x: x <> ''))
+      THEN '{REPEATED_ITEM}' END
+  ]) AS anomaly
+  FROM (
+    SELECT string_split({column}, ',') AS items FROM user_visit_action
+    WHERE {column} IS NOT NULL AND {column} <> 'null'
+  ) AS v
+) AS f
+WHERE anomaly IS NOT NULL GROUP BY anomaly"""
+    for column in LIST_COLUMNS
+)

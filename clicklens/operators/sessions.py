@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions import ACTION_CLICK, ACTION_ORDER, ACTION_PAY, action_kind, is_click, is_search
-from clicklens.operators.categories import top_categories
+from clicklens.operators.categories import TOP_CATEGORIES_SQL, top_categories
 
 
 def _click_rows(actions: DataFrame) -> DataFrame:
@@ -95,3 +95,53 @@ def session_summary(actions: DataFrame) -> DataFrame:
         F.min("action_time").alias("first_time"),
         F.max("action_time").alias("last_time"),
     )
+
+
+# DuckDB SQL: click rows in one of the ten top categories.
+TOP_CATEGORY_CLICKS_SQL = f"""
+SELECT CAST(click_category_id AS VARCHAR) AS category_id, session_id, page_id, action_time, click_product_id
+FROM user_visit_action
+WHERE click_category_id IS NOT NULL AND click_category_id <> -1
+  AND CAST(click_category_id AS VARCHAR) IN (SELECT category_id FROM ({TOP_CATEGORIES_SQL}) AS t)
+"""
+
+# DuckDB SQL: clicks per (category, session).
+CATEGORY_SESSION_CLICKS_SQL = """
+SELECT CAST(click_category_id AS VARCHAR) AS category_id, session_id, count(*) AS click_count
+FROM user_visit_action
+WHERE click_category_id IS NOT NULL AND click_category_id <> -1
+GROUP BY ALL
+"""
+
+# DuckDB SQL: the ten top sessions of each of the ten top categories.
+TOP_SESSIONS_PER_CATEGORY_SQL = f"""
+WITH c AS (
+  SELECT category_id, session_id, count(*) AS click_count FROM ({TOP_CATEGORY_CLICKS_SQL}) AS t GROUP BY ALL
+), r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY category_id ORDER BY click_count DESC, session_id) AS BIGINT)
+    AS position
+  FROM c
+)
+SELECT category_id, session_id, click_count, position FROM r WHERE position <= 10
+"""
+
+# DuckDB SQL: one summary row per session.
+SESSION_SUMMARY_SQL = """
+WITH a AS (
+  SELECT *,
+    CASE
+      WHEN click_category_id IS NOT NULL AND click_category_id <> -1 THEN 'click'
+      WHEN order_category_ids IS NOT NULL AND order_category_ids <> 'null' THEN 'order'
+      WHEN pay_category_ids IS NOT NULL AND pay_category_ids <> 'null' THEN 'pay'
+      ELSE 'none'
+    END AS action
+  FROM user_visit_action
+)
+SELECT session_id, count(*) AS n_actions,
+  count(*) FILTER (WHERE action = 'click') AS n_clicks,
+  count(*) FILTER (WHERE action = 'order') AS n_orders,
+  count(*) FILTER (WHERE action = 'pay') AS n_pays,
+  count(*) FILTER (WHERE search_keyword IS NOT NULL AND search_keyword <> 'null') AS n_searches,
+  count(DISTINCT page_id) AS n_pages, min(action_time) AS first_time, max(action_time) AS last_time
+FROM a GROUP BY session_id
+"""
