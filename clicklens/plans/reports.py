@@ -9,7 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicklens.operators import activity, areas, categories, conversion, normalize, quality, sessions
+from clicklens.operators import (
+    activity,
+    approx,
+    areas,
+    categories,
+    conversion,
+    graph,
+    models,
+    normalize,
+    quality,
+    sessions,
+)
 from clicklens.sources import tables
 
 
@@ -268,3 +279,58 @@ def id_list_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def action_log_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Malformed lines of the raw log with the reason."""
     return quality.action_log_bad_lines(tables.read_action_log(spark, data_dir))
+
+
+# Approximate counts.
+
+
+def approx_distinct_sessions_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct clicking sessions per category."""
+    return approx.approx_distinct_sessions_per_category(_actions(spark, data_dir))
+
+
+def approx_distinct_users_per_page_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users per page and day."""
+    return approx.approx_distinct_users_per_page_day(_actions(spark, data_dir))
+
+
+def approx_session_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles of session length."""
+    return approx.approx_session_length_quantiles(_actions(spark, data_dir))
+
+
+def approx_top_clicked_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most clicked products."""
+    return approx.approx_top_clicked_products(_actions(spark, data_dir), 20)
+
+
+# Graphs.
+
+
+def page_rank_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of pages in the graph of page moves."""
+    return graph.pagerank(graph.page_move_weights(_actions(spark, data_dir)))
+
+
+def co_click_product_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of products clicked in shared sessions."""
+    return graph.co_click_components(_actions(spark, data_dir))
+
+
+# Learned reports.
+
+
+def session_payment_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every session scored with its chance of ending in a payment."""
+    return models.session_payment_propensity(_actions(spark, data_dir))
+
+
+def product_co_click_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten product recommendations per user."""
+    actions, products, _ = _catalogs(spark, data_dir)
+    return models.product_co_click_recommendations(actions, products)
+
+
+def category_click_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily clicks per category for the week after the data."""
+    return models.category_click_forecast(_actions(spark, data_dir))
