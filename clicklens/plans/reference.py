@@ -11,6 +11,7 @@ from __future__ import annotations
 from clicklens.operators import activity, areas, categories, conversion, quality, sessions
 from clicklens.sources import action_log
 from clicklens.sources.tables import ACTION_COLUMNS, ACTION_NUMERIC_COLUMNS
+from clicklens.streaming import queries as streaming
 
 _LINE_FIELDS = ", ".join(
     f"coalesce(CAST({c} AS VARCHAR), '-1')" if c in ACTION_NUMERIC_COLUMNS else f"coalesce({c}, 'null')"
@@ -78,4 +79,13 @@ REFERENCE_SQL: dict[str, str] = {
     "id_list_anomalies": quality.ID_LIST_ANOMALIES_SQL,
     "catalog_scan": "SELECT product_id, product_name FROM product_info",
     "action_text_export": ACTION_TEXT_ROUNDTRIP_SQL,
+    "action_log_stream_ingest": action_log.PARSE_ACTION_LOG_SQL,
+    "streaming_category_totals": categories.CATEGORY_TOTALS_SQL,
+    "streaming_top_categories": categories.TOP_CATEGORIES_SQL,
+    "streaming_area_product_clicks": areas.AREA_PRODUCT_CLICKS_SQL,
+    "streaming_hourly_category_clicks": streaming.HOURLY_CATEGORY_CLICKS_SQL,
+    "streaming_action_dedup": quality.ACTION_DEDUP_SQL,
+    "streaming_page_hop_counts": f"""
+        SELECT hop, from_page, to_page, hop_count, visit_count, rate
+        FROM ({conversion.PAGE_CONVERSION_SQL}) AS c""",
 }
