@@ -109,8 +109,12 @@ def _other_share(top: Column, named: Column) -> Column:
     return F.aggregate(top, F.lit(1.0), lambda acc, e: acc - e["n"] / named)
 
 
-def remark_text(top: Column, named: Column, separator: str = ":", pattern: str = SHARE_PATTERN) -> Column:
+def remark_text(
+    top: str | Column, named: str | Column, separator: str = ":", pattern: str = SHARE_PATTERN
+) -> Column:
     """Remark text from the leading cities and the named-city total."""
+    top = F.col(top) if isinstance(top, str) else top
+    named = F.col(named) if isinstance(named, str) else named
     entries = F.transform(
         top, lambda e: F.concat(e["city_name"], F.lit(separator), percent_text(e["n"] / named, pattern))
     )

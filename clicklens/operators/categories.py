@@ -9,7 +9,7 @@ per task, not one row per action, on the wire.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions import (
@@ -20,13 +20,9 @@ from clicklens.functions import (
     id_list,
 )
 
-# Ranking of categories: clicks, then orders, then payments, then id text.
-CATEGORY_ORDER = [
-    F.desc("click_count"),
-    F.desc("order_count"),
-    F.desc("pay_count"),
-    F.asc("category_id"),
-]
+def category_order() -> list[Column]:
+    """Ranking of categories: clicks, then orders, then payments, then id text."""
+    return [F.desc("click_count"), F.desc("order_count"), F.desc("pay_count"), F.asc("category_id")]
 
 
 def category_actions(actions: DataFrame, *keep: str) -> DataFrame:
@@ -84,7 +80,7 @@ def top_categories(actions: DataFrame, n: int = 10) -> DataFrame:
     ascending as text. ``orderBy().limit()`` plans as a
     ``TakeOrderedAndProject``: each task keeps its own best ``n``.
     """
-    return category_totals(actions).orderBy(*CATEGORY_ORDER).limit(n)
+    return category_totals(actions).orderBy(*category_order()).limit(n)
 
 
 def daily_top_categories(actions: DataFrame, n: int = 10) -> DataFrame:
@@ -96,7 +92,7 @@ def daily_top_categories(actions: DataFrame, n: int = 10) -> DataFrame:
     """
     rows = category_actions(actions).withColumn("day", F.substring("action_time", 1, 10))
     totals = _totals(rows, "day")
-    w = Window.partitionBy("day").orderBy(*CATEGORY_ORDER)
+    w = Window.partitionBy("day").orderBy(*category_order())
     return (
         totals.withColumn("position", F.row_number().over(w).cast("bigint"))
         .where(F.col("position") <= n)

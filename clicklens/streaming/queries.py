@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clicklens.functions import ACTION_CLICK, ACTION_ORDER, ACTION_PAY, id_or_null, is_click
-from clicklens.operators.categories import CATEGORY_ORDER, category_actions
+from clicklens.operators.categories import category_actions, category_order
 from clicklens.sources.action_log import malformed_lines, parse_lines
 from clicklens.sources.tables import ACTION_COLUMNS
 
@@ -99,7 +99,7 @@ def top_categories_of(n: int = 10) -> Callable[[DataFrame], DataFrame]:
     """Reshape a batch of category totals into the ``n`` best categories."""
 
     def finish(totals: DataFrame) -> DataFrame:
-        return totals.orderBy(*CATEGORY_ORDER).limit(n)
+        return totals.orderBy(*category_order()).limit(n)
 
     return finish
 
