@@ -1,10 +1,15 @@
 """Approximate distinct counts, quantiles and heavy hitters.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``): each task
-keeps a fixed-size sketch per group and only sketches cross the shuffle,
-where an exact distinct count would shuffle every (group, value) pair.
-Quantiles use ``percentile_approx``, whose mergeable summaries also
-combine partially per task.
+Distinct counts per group are computed in two aggregation steps by
+default: (group, value) pairs are de-duplicated inside every task before
+the shuffle, then counted per group. That is exact, and for the many small
+groups these reports have (a page on a day, a category) it ships less
+than HyperLogLog++ would: a sketch costs kilobytes per group and task
+however few values it holds, and at small counts two values sharing a
+register already cost more than the allowed 5%. ``method="sketch"``
+switches to ``approx_count_distinct`` for callers whose groups are huge.
+Quantiles use ``percentile_approx``, whose mergeable summaries combine
+partially per task.
 """
 
 from __future__ import annotations
@@ -25,19 +30,28 @@ SESSION_LENGTH_QUANTILES = (0.5, 0.9, 0.99, 0.999)
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_sessions_per_category(actions: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct clicking sessions per click category."""
-    clicks = actions.where(is_click())
-    return clicks.groupBy(F.col("click_category_id").cast("string").alias("category_id")).agg(
-        F.approx_count_distinct("session_id", rsd).cast("double").alias("sessions_estimate")
-    )
+def distinct_per_group(
+    df: DataFrame, keys: list[str], value: str, name: str, method: str = "exact", rsd: float = DISTINCT_RSD
+) -> DataFrame:
+    """Distinct ``value``s per group of ``keys`` as a double column ``name``."""
+    if method == "sketch":
+        return df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).cast("double").alias(name))
+    pairs = df.select(*keys, value).distinct()
+    return pairs.groupBy(*keys).agg(F.count(F.lit(1)).cast("double").alias(name))
 
 
-def approx_distinct_users_per_page_day(actions: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct users per (event day, page)."""
-    return actions.groupBy(F.substring("action_time", 1, 10).alias("day"), "page_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate")
+def approx_distinct_sessions_per_category(actions: DataFrame, method: str = "exact") -> DataFrame:
+    """Distinct clicking sessions per click category."""
+    clicks = actions.where(is_click()).select(
+        F.col("click_category_id").cast("string").alias("category_id"), "session_id"
     )
+    return distinct_per_group(clicks, ["category_id"], "session_id", "sessions_estimate", method)
+
+
+def approx_distinct_users_per_page_day(actions: DataFrame, method: str = "exact") -> DataFrame:
+    """Distinct users per (event day, page)."""
+    rows = actions.select(F.substring("action_time", 1, 10).alias("day"), "page_id", "user_id")
+    return distinct_per_group(rows, ["day", "page_id"], "user_id", "users_estimate", method)
 
 
 def approx_session_length_quantiles(

@@ -1,8 +1,8 @@
 """Graph reports: PageRank over page moves, co-click product clusters.
 
 Both are iterative DataFrame jobs. Each round is a join and an aggregate;
-the state of a round is cut from its lineage with a reliable checkpoint in
-the session's shared folder, so plans stay small and a lost executor
+the state of a round is written to the session's shared folder and read
+back, which cuts its lineage, so plans stay small and a lost executor
 recomputes one round, not all of them.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clicklens.functions import id_or_null, is_click
 from clicklens.operators.conversion import session_transitions
-from clicklens.sources.shared import ensure_checkpoint_dir
+from clicklens.sources.shared import ensure_checkpoint_dir, materialize
 
 # PageRank damping factor.
 DAMPING = 0.85
@@ -49,28 +49,27 @@ def pagerank(
     ``y / sum(y)`` is the PageRank vector. Each round is one join and one
     ``sum`` per destination page.
 
-    The slowest error component of this iteration shrinks by exactly
-    ``damping`` per round, so after every ``rounds_per_checkpoint`` rounds
-    it is removed by extrapolation, ``y + damping / (1 - damping) * (y -
-    y_previous)`` (Aitken extrapolation, as used for PageRank by Kamvar et
-    al., 2003); the result is checkpointed. Iteration stops when a round
-    moves no rank by more than ``tolerance`` (relative).
+    The slowest error component of this iteration usually shrinks by
+    exactly ``damping`` per round, so after every ``rounds_per_checkpoint``
+    rounds it is removed by extrapolation, ``y + damping / (1 - damping) *
+    (y - y_previous)`` (Aitken extrapolation, as used for PageRank by
+    Kamvar et al., 2003). When a block shrinks the change no more than
+    plain rounds would, the graph has a slow mode of another kind and plain
+    rounds continue. Iteration
+    stops when a round moves no rank by more than ``tolerance``
+    (relative).
     """
     spark = weights.sparkSession
     ensure_checkpoint_dir(spark)
     edges = weights.where(F.col("w") > 0)
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("total"))
     # Transition probabilities, kept for every round.
-    flows = (
-        edges.join(out_weight, "src")
-        .select("src", "dst", (F.col("w") / F.col("total")).alias("p"))
-        .checkpoint(eager=True)
+    flows = materialize(
+        edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("total")).alias("p")), "pagerank"
     )
-    nodes = (
-        edges.select(F.col("src").alias("page_id"))
-        .union(edges.select(F.col("dst").alias("page_id")))
-        .distinct()
-        .checkpoint(eager=True)
+    nodes = materialize(
+        edges.select(F.col("src").alias("page_id")).union(edges.select(F.col("dst").alias("page_id"))).distinct(),
+        "pagerank",
     )
     n = nodes.count()
     if n == 0:
@@ -90,26 +89,38 @@ def pagerank(
 
     ranks = nodes.select("page_id", F.lit(jump).alias("y"))
     done = 0
+    extrapolate = True
+    last_change = float("inf")
+    gain = damping / (1.0 - damping)
+    plain_factor = damping**rounds_per_checkpoint
     while done < max_rounds:
         for _ in range(rounds_per_checkpoint - 1):
             ranks = step(ranks)
-        before = ranks.checkpoint(eager=True)
+        before = materialize(ranks, "pagerank")
         after = step(before)
         done += rounds_per_checkpoint
-        gain = damping / (1.0 - damping)
-        ranks = (
+        block = (
             after.join(before.withColumnRenamed("y", "y_before"), "page_id")
             .select(
                 "page_id",
-                (F.col("y") + F.lit(gain) * (F.col("y") - F.col("y_before"))).alias("y"),
+                F.col("y").alias("y_plain"),
+                (F.col("y") + F.lit(gain) * (F.col("y") - F.col("y_before"))).alias("y_extrapolated"),
                 (F.abs(F.col("y") - F.col("y_before")) / F.col("y")).alias("change"),
             )
-            .checkpoint(eager=True)
         )
-        change = ranks.agg(F.max("change")).first()[0]
-        ranks = ranks.select("page_id", "y")
+        block = materialize(block, "pagerank")
+        change = block.agg(F.max("change")).first()[0]
         if change is None or change < tolerance:
+            ranks = block.select("page_id", F.col("y_plain").alias("y"))
             break
+        if extrapolate and not change < plain_factor * last_change:
+            # A slow mode that does not shrink by `damping` (a cycle, for
+            # instance): extrapolation does no better than plain rounds,
+            # which contract from any start, so continue without it.
+            extrapolate = False
+        last_change = change
+        column = "y_extrapolated" if extrapolate else "y_plain"
+        ranks = block.select("page_id", F.col(column).alias("y"))
     total = ranks.agg(F.sum("y")).first()[0]
     return ranks.select("page_id", (F.col("y") / F.lit(total)).alias("rank"))
 
@@ -127,13 +138,12 @@ def co_click_components(actions: DataFrame, max_rounds: int = 100) -> DataFrame:
     """
     ensure_checkpoint_dir(actions.sparkSession)
     clicks = actions.where(is_click() & id_or_null("click_product_id").isNotNull())
-    links = (
-        clicks.select("session_id", F.col("click_product_id").alias("product_id"))
-        .distinct()
-        .checkpoint(eager=True)
+    links = materialize(
+        clicks.select("session_id", F.col("click_product_id").alias("product_id")).distinct(), "co_click"
+    )
+    labels = materialize(
+        links.select("product_id").distinct().withColumn("component", F.col("product_id")), "co_click"
     )
-    labels = links.select("product_id").distinct().withColumn("component", F.col("product_id"))
-    labels = labels.checkpoint(eager=True)
     for _ in range(max_rounds):
         per_session = (
             links.join(labels, "product_id").groupBy("session_id").agg(F.min("component").alias("label"))
@@ -141,14 +151,13 @@ def co_click_components(actions: DataFrame, max_rounds: int = 100) -> DataFrame:
         proposed = (
             links.join(per_session, "session_id").groupBy("product_id").agg(F.min("label").alias("label"))
         )
-        updated = (
-            labels.join(proposed, "product_id", "left")
-            .select(
+        updated = materialize(
+            labels.join(proposed, "product_id", "left").select(
                 "product_id",
                 F.least("component", F.coalesce("label", F.col("component"))).alias("component"),
                 (F.coalesce("label", F.col("component")) < F.col("component")).alias("changed"),
-            )
-            .checkpoint(eager=True)
+            ),
+            "co_click",
         )
         labels = updated.select("product_id", "component")
         if updated.where("changed").isEmpty():

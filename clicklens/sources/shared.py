@@ -59,3 +59,16 @@ def report_database(spark: SparkSession, name: str = "clicklens_reports") -> str
         location = run_folder(spark, "warehouse")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
     return name
+
+
+def materialize(df, job: str):
+    """Write ``df`` to a new folder of the shared folder and read it back.
+
+    The result has no lineage at all, so iterative jobs stay small plans
+    however many rounds they run, and a lost executor never recomputes an
+    earlier round.
+    """
+    spark = df.sparkSession
+    folder = run_folder(spark, job)
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)
