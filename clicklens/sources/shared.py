@@ -18,10 +18,16 @@ from pyspark.sql import SparkSession
 _CONF = "spark.checkpoint.dir"
 
 
+# Local-mode sessions without a shared folder: the folder picked for each.
+_LOCAL_FOLDERS: dict[str, str] = {}
+
+
 def _configured(spark: SparkSession) -> str | None:
     value = spark.conf.get(_CONF, None)
     if not value:
         value = spark.sparkContext.getConf().get(_CONF, None)
+    if not value:
+        value = spark.sparkContext.getCheckpointDir()
     return value or None
 
 
@@ -32,8 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
     if root is None:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"{_CONF} must name a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="clicklens-")
-        spark.conf.set(_CONF, root)
+        root = _LOCAL_FOLDERS.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="clicklens-"))
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root.rstrip("/") + "/checkpoints")
     return root.rstrip("/")
