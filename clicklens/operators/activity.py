@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions import (
@@ -18,14 +18,35 @@ from clicklens.functions import (
 
 
 def user_daily_activity(actions: DataFrame) -> DataFrame:
-    """Per user and event day: actions, sessions, clicks, orders, payments."""
+    """Per user and event day: actions, sessions, clicks, orders, payments.
+
+    Counted per (user, day, session) first, then per (user, day), where
+    each session row adds one distinct session.
+    """
     kind = action_kind()
-    return actions.groupBy("user_id", F.substring("action_time", 1, 10).alias("day")).agg(
-        F.count(F.lit(1)).alias("n_actions"),
-        F.countDistinct("session_id").alias("n_sessions"),
-        F.count_if(kind == ACTION_CLICK).alias("n_clicks"),
-        F.count_if(kind == ACTION_ORDER).alias("n_orders"),
-        F.count_if(kind == ACTION_PAY).alias("n_pays"),
+    per_session = actions.groupBy(
+        "user_id", F.substring("action_time", 1, 10).alias("day"), "session_id"
+    ).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(kind == ACTION_CLICK).alias("clicks"),
+        F.count_if(kind == ACTION_ORDER).alias("orders"),
+        F.count_if(kind == ACTION_PAY).alias("pays"),
+    )
+    return per_session.groupBy("user_id", "day").agg(
+        F.sum("n").alias("n_actions"),
+        F.count(F.lit(1)).alias("n_sessions"),
+        F.sum("clicks").alias("n_clicks"),
+        F.sum("orders").alias("n_orders"),
+        F.sum("pays").alias("n_pays"),
+    )
+
+
+def _count_with_sessions(rows: DataFrame, key: Column, count_name: str) -> DataFrame:
+    # Rows and distinct sessions per key, in two partial-aggregated levels.
+    per_session = rows.groupBy(key, "session_id").agg(F.count(F.lit(1)).alias("n"))
+    name = per_session.columns[0]
+    return per_session.groupBy(name).agg(
+        F.sum("n").alias(count_name), F.count(F.lit(1)).alias("sessions")
     )
 
 
@@ -35,10 +56,8 @@ def top_search_keywords(actions: DataFrame, k: int = 20) -> DataFrame:
     Ties go to the smaller keyword in code-point order; ``position``
     numbers the result 1..k.
     """
-    counted = (
-        actions.where(is_search())
-        .groupBy(F.col("search_keyword").alias("keyword"))
-        .agg(F.count(F.lit(1)).alias("searches"), F.countDistinct("session_id").alias("sessions"))
+    counted = _count_with_sessions(
+        actions.where(is_search()), F.col("search_keyword").alias("keyword"), "searches"
     )
     order = [F.desc("searches"), F.asc("keyword")]
     top = counted.orderBy(*order).limit(k)
@@ -49,9 +68,7 @@ def top_search_keywords(actions: DataFrame, k: int = 20) -> DataFrame:
 def product_click_counts(actions: DataFrame) -> DataFrame:
     """Click rows and distinct clicking sessions per clicked product id."""
     clicks = actions.where(is_click() & id_or_null("click_product_id").isNotNull())
-    return clicks.groupBy(F.col("click_product_id").alias("product_id")).agg(
-        F.count(F.lit(1)).alias("clicks"), F.countDistinct("session_id").alias("sessions")
-    )
+    return _count_with_sessions(clicks, F.col("click_product_id").alias("product_id"), "clicks")
 
 
 def hourly_action_counts(actions: DataFrame) -> DataFrame:

@@ -80,20 +80,31 @@ def top_sessions_nested(actions: DataFrame, categories: int = 10, n: int = 10) -
 def session_summary(actions: DataFrame) -> DataFrame:
     """One row per session: size, action mix, distinct pages, time range.
 
-    The distinct page count is planned as a two-level aggregate over
-    (session, page) pairs, so even a huge session reaches the final step
-    as at most one row per page and task.
+    A two-level roll-up: counts per (session, page) first, then per
+    session, where each (session, page) row adds one distinct page. Both
+    levels aggregate partially in every task, so a huge session reaches
+    the final step as at most one row per page and task, and no row is
+    expanded for the distinct count.
     """
     kind = action_kind()
-    return actions.groupBy("session_id").agg(
-        F.count(F.lit(1)).alias("n_actions"),
-        F.count_if(kind == ACTION_CLICK).alias("n_clicks"),
-        F.count_if(kind == ACTION_ORDER).alias("n_orders"),
-        F.count_if(kind == ACTION_PAY).alias("n_pays"),
-        F.count_if(is_search()).alias("n_searches"),
-        F.countDistinct("page_id").alias("n_pages"),
-        F.min("action_time").alias("first_time"),
-        F.max("action_time").alias("last_time"),
+    per_page = actions.groupBy("session_id", "page_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(kind == ACTION_CLICK).alias("clicks"),
+        F.count_if(kind == ACTION_ORDER).alias("orders"),
+        F.count_if(kind == ACTION_PAY).alias("pays"),
+        F.count_if(is_search()).alias("searches"),
+        F.min("action_time").alias("first"),
+        F.max("action_time").alias("last"),
+    )
+    return per_page.groupBy("session_id").agg(
+        F.sum("n").alias("n_actions"),
+        F.sum("clicks").alias("n_clicks"),
+        F.sum("orders").alias("n_orders"),
+        F.sum("pays").alias("n_pays"),
+        F.sum("searches").alias("n_searches"),
+        F.count(F.lit(1)).alias("n_pages"),
+        F.min("first").alias("first_time"),
+        F.max("last").alias("last_time"),
     )
 
 
