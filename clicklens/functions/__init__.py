@@ -16,6 +16,8 @@ from clicklens.functions.percent import percent_text
 from clicklens.functions.sentinels import (
     ID_SENTINEL,
     TEXT_SENTINEL,
+    has_id,
+    has_text,
     id_list,
     id_or_null,
     text_or_null,
@@ -30,6 +32,8 @@ __all__ = [
     "ID_SENTINEL",
     "TEXT_SENTINEL",
     "action_kind",
+    "has_id",
+    "has_text",
     "id_list",
     "id_or_null",
     "is_click",

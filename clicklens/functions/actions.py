@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clicklens.functions.sentinels import id_or_null, text_or_null
+from clicklens.functions.sentinels import has_id, has_text
 
 # Labels of the counted actions, plus a plain page visit and a search.
 ACTION_CLICK = "click"
@@ -22,22 +22,22 @@ ACTION_SEARCH = "search"
 
 def is_click(click_category_id: str | Column = "click_category_id") -> Column:
     """True when the row holds a click (its category id is present)."""
-    return F.coalesce(id_or_null(click_category_id).isNotNull(), F.lit(False))
+    return has_id(click_category_id)
 
 
 def is_order(order_category_ids: str | Column = "order_category_ids") -> Column:
     """True when the row's order category list is present."""
-    return F.coalesce(text_or_null(order_category_ids).isNotNull(), F.lit(False))
+    return has_text(order_category_ids)
 
 
 def is_pay(pay_category_ids: str | Column = "pay_category_ids") -> Column:
     """True when the row's payment category list is present."""
-    return F.coalesce(text_or_null(pay_category_ids).isNotNull(), F.lit(False))
+    return has_text(pay_category_ids)
 
 
 def is_search(search_keyword: str | Column = "search_keyword") -> Column:
     """True when the row's keyword is present."""
-    return F.coalesce(text_or_null(search_keyword).isNotNull(), F.lit(False))
+    return has_text(search_keyword)
 
 
 def action_kind(

@@ -41,3 +41,19 @@ def id_list(c: str | Column) -> Column:
     """
     text = text_or_null(c)
     return F.when(text.isNotNull(), F.array_remove(F.split(text, ",", -1), ""))
+
+
+def has_id(c: str | Column) -> Column:
+    """True when the id is present: neither NULL nor ``-1``.
+
+    Written as two plain comparisons, never NULL, so a filter on it can be
+    pushed into the Parquet scan.
+    """
+    c = _col(c)
+    return c.isNotNull() & (c != F.lit(ID_SENTINEL))
+
+
+def has_text(c: str | Column) -> Column:
+    """True when the text is present: neither NULL nor exactly ``null``."""
+    c = _col(c)
+    return c.isNotNull() & (c != F.lit(TEXT_SENTINEL))

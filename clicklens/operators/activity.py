@@ -11,7 +11,7 @@ from clicklens.functions import (
     ACTION_PAY,
     ACTION_SEARCH,
     action_kind,
-    id_or_null,
+    has_id,
     is_click,
     is_search,
 )
@@ -67,7 +67,7 @@ def top_search_keywords(actions: DataFrame, k: int = 20) -> DataFrame:
 
 def product_click_counts(actions: DataFrame) -> DataFrame:
     """Click rows and distinct clicking sessions per clicked product id."""
-    clicks = actions.where(is_click() & id_or_null("click_product_id").isNotNull())
+    clicks = actions.where(is_click() & has_id("click_product_id"))
     return _count_with_sessions(clicks, F.col("click_product_id").alias("product_id"), "clicks")
 
 

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.functions import id_or_null, is_click
+from clicklens.functions import has_id, is_click
 
 # Relative standard deviation of the distinct-count sketches: one percent,
 # so the 5% bound is about five standard deviations away.
@@ -81,7 +81,7 @@ def approx_top_clicked_products(actions: DataFrame, k: int = 20) -> DataFrame:
     exact counts; ``orderBy().limit()`` keeps ``k`` rows per task. Ties
     at the cut go to the smaller product id.
     """
-    clicks = actions.where(is_click() & id_or_null("click_product_id").isNotNull())
+    clicks = actions.where(is_click() & has_id("click_product_id"))
     counted = clicks.groupBy(F.col("click_product_id").alias("product_id")).agg(
         F.count(F.lit(1)).cast("double").alias("clicks_estimate")
     )

@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicklens.functions import id_or_null, is_click
+from clicklens.functions import has_id, is_click
 from clicklens.functions.percent import COMPACT_SHARE_PATTERN, SHARE_PATTERN, percent_text
 
 # Label of the remaining share in a remark ("other").
@@ -32,7 +32,7 @@ GROUP = ["area", "product_name"]
 
 
 def _clicked(actions: DataFrame) -> DataFrame:
-    return actions.where(id_or_null("click_product_id").isNotNull())
+    return actions.where(has_id("click_product_id"))
 
 
 def enriched_clicks(actions: DataFrame, products: DataFrame, cities: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.functions import id_or_null, is_click
+from clicklens.functions import has_id, is_click
 from clicklens.operators.conversion import session_transitions
 from clicklens.sources.shared import ensure_checkpoint_dir, materialize
 
@@ -137,7 +137,7 @@ def co_click_components(actions: DataFrame, max_rounds: int = 100) -> DataFrame:
     final label is the smallest product id of the component.
     """
     ensure_checkpoint_dir(actions.sparkSession)
-    clicks = actions.where(is_click() & id_or_null("click_product_id").isNotNull())
+    clicks = actions.where(is_click() & has_id("click_product_id"))
     links = materialize(
         clicks.select("session_id", F.col("click_product_id").alias("product_id")).distinct(), "co_click"
     )

@@ -16,7 +16,15 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicklens.functions import ACTION_CLICK, ACTION_PAY, action_kind, id_or_null, is_click, is_search
+from clicklens.functions import (
+    ACTION_CLICK,
+    ACTION_PAY,
+    action_kind,
+    has_id,
+    id_or_null,
+    is_click,
+    is_search,
+)
 
 # Behaviour features of a session used to predict a payment.
 SESSION_FEATURES = [
@@ -88,7 +96,7 @@ def session_payment_propensity(actions: DataFrame, reg: float = 0.01) -> DataFra
 
 def user_product_clicks(actions: DataFrame) -> DataFrame:
     """Clicks per (user, product) over click rows with a product."""
-    clicks = actions.where(is_click() & id_or_null("click_product_id").isNotNull())
+    clicks = actions.where(is_click() & has_id("click_product_id"))
     return clicks.groupBy("user_id", F.col("click_product_id").alias("product_id")).agg(
         F.count(F.lit(1)).cast("float").alias("clicks")
     )
@@ -130,7 +138,7 @@ def product_co_click_recommendations(
     users = model.userFactors.select(F.col("id").alias("user_id"), F.col("features").alias("uf"))
     items = model.itemFactors.select(F.col("id").alias("product_id"), F.col("features").alias("pf"))
 
-    category_clicks = actions.where(is_click() & id_or_null("click_product_id").isNotNull()).select(
+    category_clicks = actions.where(is_click() & has_id("click_product_id")).select(
         "user_id", F.col("click_category_id").alias("category_id"), F.col("click_product_id").alias("product_id")
     )
     favourite = (

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.functions import id_or_null, text_or_null
+from clicklens.functions import has_id, text_or_null
 from clicklens.sources.action_log import malformed_lines
 from clicklens.sources.tables import ACTION_COLUMNS
 
@@ -54,7 +54,7 @@ def dangling_product_clicks(actions: DataFrame, products: DataFrame) -> DataFram
     the anti join.
     """
     counted = (
-        actions.where(id_or_null("click_product_id").isNotNull())
+        actions.where(has_id("click_product_id"))
         .groupBy("click_product_id")
         .agg(F.count(F.lit(1)).alias("clicks"))
     )

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clicklens.functions import ACTION_CLICK, ACTION_ORDER, ACTION_PAY, id_or_null, is_click
+from clicklens.functions import ACTION_CLICK, ACTION_ORDER, ACTION_PAY, has_id, is_click
 from clicklens.operators.categories import category_actions, category_order
 from clicklens.sources.action_log import malformed_lines, parse_lines
 from clicklens.sources.tables import ACTION_COLUMNS
@@ -106,7 +106,7 @@ def top_categories_of(n: int = 10) -> Callable[[DataFrame], DataFrame]:
 
 def area_product_clicks_stream(actions: DataFrame, products: DataFrame, cities: DataFrame) -> DataFrame:
     """Running enriched clicks per (area, product_name); catalogs are fixed."""
-    clicked = actions.where(id_or_null("click_product_id").isNotNull()).select("click_product_id", "city_id")
+    clicked = actions.where(has_id("click_product_id")).select("click_product_id", "city_id")
     joined = clicked.join(
         products.select("product_id", "product_name"),
         clicked["click_product_id"] == products["product_id"],

@@ -65,3 +65,12 @@ def test_no_row_at_a_time_python_or_cartesian(spark, folder, name):
     assert "BatchEvalPython" not in text
     assert "CartesianProduct" not in text
     assert "BroadcastNestedLoopJoin" not in text
+
+
+def test_sentinel_filters_reach_the_scan(spark, folder):
+    text = plan(areas.area_product_clicks(
+        tables.read_actions(spark, folder), tables.read_products(spark, folder), tables.read_cities(spark, folder)
+    ))
+    scans = [line for line in text.split("\n") if "user_visit_action" in line and "PushedFilters" in line]
+    pushed = scans[0][scans[0].index("PushedFilters"):].split("], ")[0]
+    assert "IsNotNull(click_product_id)" in pushed and "Not(EqualTo(click_product_id,-1))" in pushed
