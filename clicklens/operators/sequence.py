@@ -40,11 +40,6 @@ _PID = "_pid"
 _AFTER = "_after"
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
 
 def next_names(value: str, steps: int, prefix: str = "next") -> list[str]:
     """Names of the output columns: ``next_<value>``, ``next2_<value>``..."""
@@ -92,14 +87,14 @@ def sorted_slices(df: DataFrame, sort_cols: list[str], partitions: int | None =
     """``df`` range-partitioned and sorted on ``sort_cols``, checkpointed.
 
     Partition i holds one contiguous slice of the global order, and the
-    slices stay fixed for every later read of the returned frame.
+    slices stay fixed for every later read of the returned frame. With no
+    ``partitions`` the count comes from ``spark.sql.shuffle.partitions``,
+    and adaptive execution may merge neighbouring small ranges.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    return (
-        df.repartitionByRange(_partitions(df, partitions), *sort_cols)
-        .sortWithinPartitions(*sort_cols)
-        .checkpoint(eager=True)
-    )
+    # Without an explicit count, adaptive execution may merge small ranges.
+    ranged = df.repartitionByRange(partitions, *sort_cols) if partitions else df.repartitionByRange(*sort_cols)
+    return ranged.sortWithinPartitions(*sort_cols).checkpoint(eager=True)
 
 
 def _runs(key: str, order: str, value: str):
