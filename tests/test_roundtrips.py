@@ -64,10 +64,9 @@ def test_strict_ingest_writes_nothing_on_a_bad_line(spark, workdir):
 
 def test_quarantine_keeps_every_line_once(spark, workdir):
     lines = tables.read_action_log(spark, data_dir("odd"))
-    table, quarantine = os.path.join(workdir, "t"), os.path.join(workdir, "q")
-    outputs.ingest_log_with_quarantine(lines, table, quarantine)
-    good = spark.read.parquet(table).count()
-    bad = spark.read.parquet(quarantine)
+    table, quarantine = outputs.ingest_log_with_quarantine(lines, os.path.join(workdir, "ingest"))
+    good = spark.read.schema(tables.ACTION_SCHEMA).parquet(table).count()
+    bad = outputs.read_quarantine(spark, quarantine)
     assert good + bad.count() == lines.count()
     assert bad.join(action_log.parse_lines(bad.select("line")), how="left_anti").count() == bad.count()
 
