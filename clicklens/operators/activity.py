@@ -71,6 +71,21 @@ def product_click_counts(actions: DataFrame) -> DataFrame:
     return _count_with_sessions(clicks, F.col("click_product_id").alias("product_id"), "clicks")
 
 
+def session_length_histogram(actions: DataFrame) -> DataFrame:
+    """Sessions and their rows per power-of-two session length.
+
+    ``min_actions`` is the largest power of two not above a session's row
+    count (1, 2, 4, ...), taken from the count's bit length, so it is exact
+    for any count. One huge session shows up as its own bucket, which is
+    what sizing a session-level job needs to know.
+    """
+    lengths = actions.groupBy("session_id").agg(F.count(F.lit(1)).alias("n"))
+    bucket = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.length(F.bin("n")) - 1)
+    return lengths.groupBy(bucket.alias("min_actions")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("n").alias("actions")
+    )
+
+
 def hourly_action_counts(actions: DataFrame) -> DataFrame:
     """Rows per hour of ``action_time`` and action (a search first)."""
     action = F.when(is_search(), F.lit(ACTION_SEARCH)).otherwise(action_kind())
@@ -128,3 +143,11 @@ SELECT substr(action_time, 1, 13) AS hour,
   count(*) AS n
 FROM user_visit_action GROUP BY ALL
 """
+
+# DuckDB SQL: sessions and rows per power-of-two session length.
+SESSION_LENGTH_HISTOGRAM_SQL = """
+WITH l AS (SELECT session_id, count(*) AS n FROM user_visit_action GROUP BY session_id)
+SELECT CAST(1 AS BIGINT) << (length(bin(n)) - 1) AS min_actions, count(*) AS sessions,
+  CAST(sum(n) AS BIGINT) AS actions
+FROM l GROUP BY ALL
+"""

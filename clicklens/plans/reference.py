@@ -70,6 +70,7 @@ REFERENCE_SQL: dict[str, str] = {
     "top_search_keywords": activity.TOP_SEARCH_KEYWORDS_SQL,
     "product_click_counts": activity.PRODUCT_CLICK_COUNTS_SQL,
     "hourly_action_counts": activity.HOURLY_ACTION_COUNTS_SQL,
+    "session_length_histogram": activity.SESSION_LENGTH_HISTOGRAM_SQL,
     "duplicate_action_rows": quality.DUPLICATE_ACTION_ROWS_SQL,
     "action_dedup": quality.ACTION_DEDUP_SQL,
     "late_actions": quality.LATE_ACTIONS_SQL,

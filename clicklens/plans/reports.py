@@ -235,6 +235,11 @@ def product_click_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.product_click_counts(_actions(spark, data_dir))
 
 
+def session_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions and rows per power-of-two session length."""
+    return activity.session_length_histogram(_actions(spark, data_dir))
+
+
 def hourly_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actions of each kind per hour."""
     return activity.hourly_action_counts(_actions(spark, data_dir))

@@ -196,3 +196,12 @@ def test_enriched_clicks_drop_unknown_products(golden):
     actions, products, cities = golden
     names = [r["product_name"] for r in areas.enriched_clicks(actions, products, cities).collect()]
     assert sorted(names) == ["kettle"] * 5 + ["lamp"] * 2 + ["mug", "rug"]
+
+
+def test_session_length_histogram(golden):
+    from clicklens.operators.activity import session_length_histogram
+
+    actions, _, _ = golden
+    # Session lengths are 4, 3, 3, 1, 2 and 1.
+    got = rows(session_length_histogram(actions), "min_actions", "sessions", "actions")
+    assert got == [(1, 2, 2), (2, 3, 8), (4, 1, 4)]
