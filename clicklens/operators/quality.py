@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -111,11 +109,6 @@ def action_log_bad_lines(lines: DataFrame) -> DataFrame:
     return malformed_lines(lines)
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    """Union frames with the same columns by name."""
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
 _ACTION_COLUMN_LIST = ", ".join(ACTION_COLUMNS)
 
 # DuckDB SQL: action rows delivered more than once.
