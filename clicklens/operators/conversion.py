@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicklens.functions.percent import RATE_PATTERN, percent_text
-from clicklens.operators.sequence import ordered_lists, with_next
+from clicklens.functions import ACTION_CLICK, is_click, is_search
+from clicklens.operators.sequence import next_names, ordered_lists, with_next
 
 # The page path of the conversion report unless a caller names another.
 DEFAULT_PATH = (1, 2, 3, 4, 5, 6, 7)
@@ -229,6 +230,30 @@ def session_page_paths(actions: DataFrame, partitions: int | None = None) -> Dat
     )
 
 
+def search_to_click_conversion(actions: DataFrame, within: int = 3, partitions: int | None = None) -> DataFrame:
+    """Per keyword: searches, and how many a click followed within ``within`` rows.
+
+    A search is a row whose keyword is present; it converts when one of the
+    next ``within`` rows of its session, in session order, is a click.
+    Rows tied on time and page are ordered by keyword and action, which
+    only fixes the order of interchangeable rows. Output: ``keyword``,
+    ``searches``, ``converted``, ``rate``.
+    """
+    kind = F.when(is_click(), F.lit(ACTION_CLICK)).otherwise(F.lit("other")).alias("kind")
+    keyword = F.when(is_search(), F.col("search_keyword")).alias("keyword")
+    rows = actions.select("session_id", "action_time", "page_id", keyword, kind)
+    ahead = with_next(rows, "session_id", ["action_time", "page_id", "keyword"], "kind", within, partitions)
+    names = next_names("kind", within)
+    clicked = F.lit(False)
+    for name in names:
+        clicked = clicked | F.coalesce(F.col(name) == ACTION_CLICK, F.lit(False))
+    counted = (
+        ahead.where(F.col("keyword").isNotNull())
+        .groupBy("keyword")
+        .agg(F.count(F.lit(1)).alias("searches"), F.count_if(clicked).alias("converted"))
+    )
+    return counted.withColumn("rate", F.col("converted").cast("double") / F.col("searches").cast("double"))
+
 def _hop_condition(path: Sequence[int]) -> str:
     return " OR ".join(f"(from_page = {a} AND to_page = {b})" for a, b in path_hops(path)) or "FALSE"
 
@@ -327,3 +352,24 @@ WITH r AS (
 SELECT page_id, count(*) FILTER (WHERE is_entry) AS entries, count(*) FILTER (WHERE NOT is_entry) AS exits
 FROM e GROUP BY page_id
 """
+
+
+# DuckDB SQL: per keyword, searches and those followed by a click within
+# the next three rows of the session.
+SEARCH_TO_CLICK_CONVERSION_SQL = """
+WITH r AS (
+  SELECT session_id, action_time, page_id,
+    CASE WHEN search_keyword IS NOT NULL AND search_keyword <> 'null' THEN search_keyword END AS keyword,
+    CASE WHEN click_category_id IS NOT NULL AND click_category_id <> -1 THEN 'click' ELSE 'other' END AS kind
+  FROM user_visit_action
+), w AS (
+  SELECT keyword,
+    coalesce(lead(kind, 1) OVER o = 'click', FALSE) OR coalesce(lead(kind, 2) OVER o = 'click', FALSE)
+      OR coalesce(lead(kind, 3) OVER o = 'click', FALSE) AS clicked
+  FROM r
+  WINDOW o AS (PARTITION BY session_id ORDER BY action_time, page_id, keyword NULLS FIRST, kind)
+)
+SELECT keyword, count(*) AS searches, count(*) FILTER (WHERE clicked) AS converted,
+  CAST(count(*) FILTER (WHERE clicked) AS DOUBLE) / count(*) AS rate
+FROM w WHERE keyword IS NOT NULL GROUP BY keyword
+"""

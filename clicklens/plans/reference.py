@@ -56,6 +56,7 @@ REFERENCE_SQL: dict[str, str] = {
     "daily_page_conversion": conversion.DAILY_PAGE_CONVERSION_SQL,
     "top_page_sequences": conversion.TOP_PAGE_SEQUENCES_SQL,
     "entry_exit_pages": conversion.ENTRY_EXIT_PAGES_SQL,
+    "search_to_click_conversion": conversion.SEARCH_TO_CLICK_CONVERSION_SQL,
     "enriched_clicks": areas.ENRICHED_CLICKS_SQL,
     "area_product_clicks": areas.AREA_PRODUCT_CLICKS_SQL,
     "city_click_histogram": areas.CITY_CLICK_HISTOGRAM_SQL,

@@ -143,6 +143,11 @@ def daily_page_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion.daily_page_conversion(_actions(spark, data_dir))
 
 
+def search_to_click_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per keyword, searches followed by a click within three rows."""
+    return conversion.search_to_click_conversion(_actions(spark, data_dir), 3)
+
+
 def session_page_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's pages in order."""
     return conversion.session_page_paths(_actions(spark, data_dir))

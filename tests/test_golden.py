@@ -205,3 +205,18 @@ def test_session_length_histogram(golden):
     # Session lengths are 4, 3, 3, 1, 2 and 1.
     got = rows(session_length_histogram(actions), "min_actions", "sessions", "actions")
     assert got == [(1, 2, 2), (2, 3, 8), (4, 1, 4)]
+
+
+def test_search_to_click_conversion(golden, spark):
+    actions, _, _ = golden
+    got = rows(conversion.search_to_click_conversion(actions), "keyword", "searches", "converted", "rate")
+    assert got == [("phone", 1, 1, 1.0)]
+    # Made-up session for the test: a search, two plain visits, then a click.
+    extra = action_log.parse_lines_strict(lines(spark, [
+        "2024-03-02_9_s9_1_2024-03-02 09:00:00_lamp_-1_-1_null_null_null_null_1",
+        "2024-03-02_9_s9_2_2024-03-02 09:00:01_null_-1_-1_null_null_null_null_1",
+        "2024-03-02_9_s9_3_2024-03-02 09:00:02_null_-1_-1_null_null_null_null_1",
+        "2024-03-02_9_s9_4_2024-03-02 09:00:03_null_5_50_null_null_null_null_1",
+    ]))
+    assert rows(conversion.search_to_click_conversion(extra, within=2), "keyword", "converted") == [("lamp", 0)]
+    assert rows(conversion.search_to_click_conversion(extra, within=3), "keyword", "converted") == [("lamp", 1)]
