@@ -295,12 +295,12 @@ def action_log_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_sessions_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct clicking sessions per category."""
+    """Distinct clicking sessions per category, counted exactly in two steps."""
     return approx.approx_distinct_sessions_per_category(_actions(spark, data_dir))
 
 
 def approx_distinct_users_per_page_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct users per page and day."""
+    """Distinct users per page and day, counted exactly in two steps."""
     return approx.approx_distinct_users_per_page_day(_actions(spark, data_dir))
 
 
