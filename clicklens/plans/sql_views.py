@@ -33,8 +33,15 @@ STAGES = (
 )
 
 
-def register_remark_functions(spark: SparkSession) -> None:
-    """Register ``city_remark`` and ``city_remark_compact`` (and helpers)."""
+def register_remark_functions(spark: SparkSession, replace: bool = False) -> None:
+    """Register ``city_remark`` and ``city_remark_compact`` (and helpers).
+
+    A session that already has them keeps them unless ``replace``.
+    """
+    if not replace and all(
+        spark.catalog.functionExists(name) for name in ("city_remark", "city_remark_compact")
+    ):
+        return
     spark.sql(
         f"""
         CREATE OR REPLACE TEMPORARY FUNCTION city_leaders(cities {_COUNTS}, k INT)

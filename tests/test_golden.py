@@ -220,3 +220,22 @@ def test_search_to_click_conversion(golden, spark):
     ]))
     assert rows(conversion.search_to_click_conversion(extra, within=2), "keyword", "converted") == [("lamp", 0)]
     assert rows(conversion.search_to_click_conversion(extra, within=3), "keyword", "converted") == [("lamp", 1)]
+
+
+def test_remark_is_callable_from_sql(spark):
+    from clicklens.plans.sql_views import register_remark_functions
+
+    register_remark_functions(spark)
+    # Made-up per-city counts for the test, grouped by an arbitrary key.
+    got = spark.sql(
+        """
+        SELECT g, city_remark(collect_list(named_struct('city_name', c, 'n', n))) AS r,
+               city_remark_compact(collect_list(named_struct('city_name', c, 'n', n))) AS rc
+        FROM VALUES ('x', 'A', 4L), ('x', 'B', 1L), ('y', NULL, 2L) AS t(g, c, n)
+        GROUP BY g ORDER BY g
+        """
+    ).collect()
+    assert [(r.g, r.r, r.rc) for r in got] == [
+        ("x", "A:80.0%,B:20.0%,其他:-0.0%", "A80.0%,B20.0%,其他-.0%"),
+        ("y", "其他:100.0%", "其他100.0%"),
+    ]
