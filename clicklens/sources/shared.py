@@ -55,7 +55,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def report_database(spark: SparkSession, name: str = "clicklens_reports") -> str:
-    """A database for managed report tables, located in the shared folder.
+    """A database for report and catalog tables, located in the shared folder.
 
     It is created on first use in a session, at a folder new to this run,
     so no folder left by an earlier run can collide with its tables.
