@@ -2,12 +2,53 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.llm import quality_votes
+from clicklens.llm import packing, quality_votes, url_filter, warc
 from clicklens.sources.tables import read_table
 
+# Sites that are allowed or blocked whatever their words.
+URL_RULES = {
+    "net/": "block",
+    "example.net/en/": "allow",
+    "example.com/de/": "block",
+    "org/fr/": "allow",
+}
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def web_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, normalise the archives and read the records back."""
+    records = warc.archive_pages(read_table(spark, data_dir, "pages"))
+
+    def page(name: str) -> Column:
+        return F.regexp_replace(name, f"^{warc.RECORD_ID}", "").cast("long")
+
+    return records.select(
+        page("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        page("refers_to").alias("refers_to"),
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow or block every page's url, by rule or by its words."""
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A place in a 2,048-token training sequence for every piece of a document."""
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents to keep: two fixed limits, then the rules' posterior.
