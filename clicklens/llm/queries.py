@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.llm import packing, quality_votes, url_filter, warc
+from clicklens.llm import packing, passage_dedup, quality_votes, suffix_dedup, url_filter, warc
 from clicklens.sources.tables import read_table
 
 # Sites that are allowed or blocked whatever their words.
@@ -24,6 +24,16 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without any 35 words in a row that also stand elsewhere."""
+    return passage_dedup.remove_passages(read_table(spark, data_dir, "documents"))
+
+
+def shared_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the 50-byte strings of documents before them."""
+    return suffix_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
+
+
 def web_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, normalise the archives and read the records back."""
     records = warc.archive_pages(read_table(spark, data_dir, "pages"))
