@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.llm import packing, passage_dedup, quality_votes, suffix_dedup, url_filter, warc
+from clicklens.llm import nearest, packing, passage_dedup, quality_votes, suffix_dedup, toxicity, url_filter, warc
 from clicklens.sources.tables import read_table
 
 # Sites that are allowed or blocked whatever their words.
@@ -24,6 +24,25 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector, by inner product."""
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), nearest.scaled(F.col("embedding"), 64).alias("v")
+    )
+    vectors = vectors.where("v is not null")
+    return nearest.top_k(vectors, vectors.where("id % 20 = 0"), 20)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity; a fifth of the labels is held out of training."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.with_toxicity(documents, model, ["doc_id"], "score").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without any 35 words in a row that also stand elsewhere."""
     return passage_dedup.remove_passages(read_table(spark, data_dir, "documents"))
