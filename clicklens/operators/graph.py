@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.functions import has_id, is_click
+from clicklens.operators.components import connected_components
 from clicklens.operators.conversion import session_transitions
 from clicklens.sources.shared import ensure_checkpoint_dir, materialize
 
@@ -33,7 +34,6 @@ def pagerank(
     weights: DataFrame,
     damping: float = DAMPING,
     tolerance: float = 1e-10,
-    max_rounds: int = 1000,
     rounds_per_checkpoint: int = 5,
 ) -> DataFrame:
     """PageRank of a weighted directed graph given as ``(src, dst, w)``.
@@ -88,17 +88,15 @@ def pagerank(
         )
 
     ranks = nodes.select("page_id", F.lit(jump).alias("y"))
-    done = 0
     extrapolate = True
     last_change = float("inf")
     gain = damping / (1.0 - damping)
     plain_factor = damping**rounds_per_checkpoint
-    while done < max_rounds:
+    while True:
         for _ in range(rounds_per_checkpoint - 1):
             ranks = step(ranks)
         before = materialize(ranks, "pagerank")
         after = step(before)
-        done += rounds_per_checkpoint
         block = (
             after.join(before.withColumnRenamed("y", "y_before"), "page_id")
             .select(
@@ -125,41 +123,18 @@ def pagerank(
     return ranks.select("page_id", (F.col("y") / F.lit(total)).alias("rank"))
 
 
-def co_click_components(actions: DataFrame, max_rounds: int = 100) -> DataFrame:
+def co_click_components(actions: DataFrame) -> DataFrame:
     """Connected components of products linked by a shared clicking session.
 
-    Works on the bipartite graph of distinct (session, product) click
-    pairs instead of product pairs, so a session with many products adds
-    one edge per product, never one per pair. Each round gives every
-    session the smallest label among its products and every product the
-    smallest label among its sessions; both steps are ``min`` aggregates
-    that combine partially per task. Labels start as product ids, so the
-    final label is the smallest product id of the component.
+    Every product of a session is linked to the session's smallest product, so
+    a session adds one edge per product, never one per pair. The label is the
+    smallest product id of the component.
     """
     ensure_checkpoint_dir(actions.sparkSession)
     clicks = actions.where(is_click() & has_id("click_product_id"))
-    links = materialize(
+    pairs = materialize(
         clicks.select("session_id", F.col("click_product_id").alias("product_id")).distinct(), "co_click"
     )
-    labels = materialize(
-        links.select("product_id").distinct().withColumn("component", F.col("product_id")), "co_click"
-    )
-    for _ in range(max_rounds):
-        per_session = (
-            links.join(labels, "product_id").groupBy("session_id").agg(F.min("component").alias("label"))
-        )
-        proposed = (
-            links.join(per_session, "session_id").groupBy("product_id").agg(F.min("label").alias("label"))
-        )
-        updated = materialize(
-            labels.join(proposed, "product_id", "left").select(
-                "product_id",
-                F.least("component", F.coalesce("label", F.col("component"))).alias("component"),
-                (F.coalesce("label", F.col("component")) < F.col("component")).alias("changed"),
-            ),
-            "co_click",
-        )
-        labels = updated.select("product_id", "component")
-        if updated.where("changed").isEmpty():
-            break
-    return labels
+    smallest = pairs.groupBy("session_id").agg(F.min("product_id").alias("smallest"))
+    edges = pairs.join(smallest, "session_id").select(F.col("product_id").alias("a"), F.col("smallest").alias("b"))
+    return connected_components(edges.distinct()).withColumnRenamed("node", "product_id")

@@ -9,6 +9,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from clicklens.operators import approx, graph, models
+from clicklens.operators.components import connected_components
 from clicklens.sources import tables
 
 
@@ -52,6 +53,15 @@ def test_pagerank_of_page_moves(spark, actions):
     assert max(abs(got[p] - want[p]) / want[p] for p in want) <= 1e-6
 
 
+def test_a_long_chain_is_one_component(spark):
+    edges = spark.range(1000).selectExpr("id as a", "id + 1 as b")
+    lonely = spark.createDataFrame([(5000, 5000), (None, 7)], "a bigint, b bigint")
+    got = connected_components(edges.union(lonely)).collect()
+    assert len(got) == 1002
+    assert {r["component"] for r in got if r["node"] <= 1000} == {0}
+    assert {r["component"] for r in got if r["node"] == 5000} == {5000}
+
+
 def test_components_match_union_find(spark, actions):
     clicks = actions.where((F.col("click_category_id") != -1) & (F.col("click_product_id") != -1))
     links = [(r[0], r[1]) for r in clicks.select("session_id", "click_product_id").distinct().collect()]
