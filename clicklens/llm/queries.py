@@ -7,7 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.llm import nearest, packing, passage_dedup, quality_votes, suffix_dedup, toxicity, url_filter, warc
+from clicklens.llm import (
+    jaccard_join,
+    nearest,
+    packing,
+    passage_dedup,
+    quality_votes,
+    suffix_dedup,
+    toxicity,
+    url_filter,
+    warc,
+)
 from clicklens.sources.tables import read_table
 
 # Sites that are allowed or blocked whatever their words.
@@ -79,6 +89,11 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their five-word shingles."""
+    return jaccard_join.similar_documents(read_table(spark, data_dir, "documents"))
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents to keep: two fixed limits, then the rules' posterior.
 

@@ -53,21 +53,23 @@ def anchor_runs(units: Units, length: int, gram: int) -> tuple[np.ndarray, np.nd
     return windows[new], count, anchors[new].astype(np.int64), mix(grams[anchors[new]])
 
 
-def _shard(keys: np.ndarray, shards: int) -> np.ndarray:
+def shard_of_key(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
 
 
-def repeated_anchors(chunks: DataFrame, units: Callable[[Texts], Units], length: int, gram: int) -> DataFrame:
-    """The keys of anchors that occur twice or more, for each chunk that has them."""
+def repeated_keys(chunks: DataFrame, keys_of: Callable[[Texts], np.ndarray]) -> DataFrame:
+    """The keys that occur twice or more anywhere, for each chunk that has them.
+
+    ``keys_of`` gives a chunk's 64-bit keys; the last bit is not compared.
+    """
     shards = 2 * shuffle_partitions(chunks)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                keys = np.sort(anchor_runs(units(read_chunk(row)), length, gram)[3])
-                keys, times = np.unique(keys >> np.uint64(1), return_counts=True)
+                keys, times = np.unique(keys_of(read_chunk(row)) >> np.uint64(1), return_counts=True)
                 keys = (keys << np.uint64(1)) | (times > 1)  # the last bit: repeated within the chunk
-                shard = _shard(keys, shards).astype(np.int64)
+                shard = shard_of_key(keys, shards).astype(np.int64)
                 ends = np.searchsorted(shard, np.arange(shards + 1))
                 full = np.flatnonzero(np.diff(ends))
                 yield pa.RecordBatch.from_pydict(
@@ -144,8 +146,8 @@ def repeated_windows(
     and the flag of each symbol that a flagged window covers.
     """
     shards = 2 * shuffle_partitions(chunks)
-    keys = written(repeated_anchors(chunks, units, length, gram), "repeated_anchors")
-    deal = shard_of(chunks, keys) if shard_of else lambda _, runs: _shard(runs.key[runs.lead], shards).astype(np.int64)
+    keys = written(repeated_keys(chunks, lambda texts: anchor_runs(units(texts), length, gram)[3]), "repeated_anchors")
+    deal = shard_of(chunks, keys) if shard_of else lambda _, runs: shard_of_key(runs.key[runs.lead], shards).astype(np.int64)
     kinds = {"owner": np.int64, "times": np.int64, "key": np.uint64, "hash": np.uint64}
 
     def send(left: pa.Table, right: pa.Table) -> pa.Table:
