@@ -19,12 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.llm.storage import shuffle_partitions, written
-from clicklens.llm.tokens import Encoder
+from clicklens.llm.tokens import encoder
 
 SEQUENCE = 2048
 END_OF_DOCUMENT = 0
@@ -33,8 +32,6 @@ CLASSES = 256
 ROUNDS = 3000
 # Pieces shorter than this part of a sequence are kept to fill the others' gaps.
 FILLERS = 5
-# Texts that are encoded at a time, in characters.
-CHARACTERS = 1 << 21
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -55,27 +52,21 @@ def token_pieces(
     adds the ids themselves as an array.
     """
     schema = PIECE_SCHEMA + (", ids array<long>" if with_ids else "")
+    names = [c.split()[0] for c in schema.split(", ")]
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer)
+        encode_text = encoder(tokenizer).encode
         for batch in batches:
-            lengths = pc.fill_null(pc.utf8_length(batch["text"]), 0).to_numpy()
-            group = np.cumsum(lengths) // CHARACTERS
-            ends = [*np.flatnonzero(np.diff(group)) + 1, len(group)]
-            for a, b in zip([0, *ends], ends, strict=False):
-                part = batch.slice(a, b - a)
-                rows = []
-                texts = [t or "" for t in part["text"].to_pylist()]
-                for doc, ids in zip(part["doc_id"].to_pylist(), encoder.encode(texts), strict=True):
-                    ids = np.append(ids, np.uint32(END_OF_DOCUMENT)).astype("<u4")
-                    for i, (start, n) in enumerate(cut(len(ids), size)):
-                        piece = ids[start:start + n]
-                        rows.append((doc, i, start, n, zlib.crc32(piece), *([piece.astype("i8")] if with_ids else [])))
-                if rows:
-                    names = [c.split()[0] for c in schema.split(", ")]
-                    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
-                    columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=False)]
-                    yield pa.RecordBatch.from_arrays(columns, names)
+            rows = []
+            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+                ids = np.append(encode_text(text.as_py() or ""), END_OF_DOCUMENT).astype("<u4")
+                for i, (start, n) in enumerate(cut(len(ids), size)):
+                    piece = ids[start:start + n]
+                    rows.append((doc, i, start, n, zlib.crc32(piece), *([piece.astype("i8")] if with_ids else [])))
+            if rows:
+                columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=False)]
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     return docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).mapInArrow(encode, schema)
 

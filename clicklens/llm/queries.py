@@ -86,7 +86,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """A place in a 2,048-token training sequence for every piece of a document."""
-    return packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

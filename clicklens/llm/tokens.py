@@ -1,41 +1,35 @@
-"""Token ids of whole documents, encoded once per distinct word.
-
-The byte-level tokenizer splits a text before a single space that stands between
-two other characters, so the stretches between such spaces have ids of their own
-and can be remembered.
-"""
+"""Byte-level token ids of whole texts."""
 
 from __future__ import annotations
 
-import os
-import re
+import base64
+from functools import cache
 
 import numpy as np
 
-# A boundary that no token crosses: before one space with text on both sides.
-BOUNDARY = re.compile(r"(?<=\S)(?= \S)")
-REMEMBERED = 400_000
+# How the byte-level vocabulary divides a text before merging: contractions,
+# letters, digits and other characters with the space before them, white space.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class Encoder:
-    """Encodes texts with a tokenizer file, keeping the ids of recent words."""
+    """Encodes texts with a ``.tiktoken`` vocabulary: a base64 token and its id per line.
+
+    The text of a special token is ordinary text.
+    """
 
     def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        # The special tokens' own text is ordinary text in a document.
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text as unsigned 32-bit integers."""
-        parts = [BOUNDARY.split(text) for text in texts]
-        new = list(set().union(*parts) - self.known.keys())
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = {}
-            new = list(set().union(*parts))
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(new, found, strict=True))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, p)), "<u4") for p in parts]
+        import tiktoken
+
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> np.ndarray:
+        return np.array(self.encoding.encode_ordinary(text), "<u4")
+
+
+@cache
+def encoder(path: str) -> Encoder:
+    """The encoder for a file, loaded once per process."""
+    return Encoder(path)
