@@ -13,6 +13,7 @@ from clicklens.llm import (
     packing,
     passage_dedup,
     quality_votes,
+    sentencepieces,
     suffix_dedup,
     toxicity,
     url_filter,
@@ -34,6 +35,13 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids and the text decoded from them."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    encoded = sentencepieces.encode_texts(read_table(spark, data_dir, "documents"), model)
+    return sentencepieces.decode_texts(encoded, model).select("doc_id", F.size("ids").alias("n_ids"), "ids", "text")
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector, by inner product."""
     vectors = read_table(spark, data_dir, "embeddings").select(
