@@ -46,19 +46,19 @@ def _hop_frame(spark: SparkSession, path: Sequence[int]) -> DataFrame:
     return spark.createDataFrame(path_hops(path), schema)
 
 
-def session_transitions(actions: DataFrame, partitions: int | None = None) -> DataFrame:
+def session_transitions(actions: DataFrame) -> DataFrame:
     """Every row with the page of the next row of its session.
 
     Output: ``session_id``, ``action_time``, ``page_id``, ``next_page_id``
     (NULL for a session's last row). Repeated rows give self-moves.
     """
-    moves = with_next(actions, "session_id", _SESSION_ORDER, "page_id", partitions=partitions)
+    moves = with_next(actions, "session_id", _SESSION_ORDER, "page_id")
     return moves.select("session_id", "action_time", "page_id", "next_page_id")
 
 
-def _moves(actions: DataFrame, partitions: int | None = None) -> DataFrame:
+def _moves(actions: DataFrame) -> DataFrame:
     return (
-        session_transitions(actions, partitions)
+        session_transitions(actions)
         .where(F.col("next_page_id").isNotNull())
         .select(
             "action_time",
@@ -79,7 +79,7 @@ def page_visit_counts(actions: DataFrame, path: Sequence[int] = DEFAULT_PATH) ->
 
 
 def page_hop_counts(
-    actions: DataFrame, path: Sequence[int] = DEFAULT_PATH, partitions: int | None = None
+    actions: DataFrame, path: Sequence[int] = DEFAULT_PATH
 ) -> DataFrame:
     """Moves along each hop of ``path``; hops without a move are absent."""
     hops = path_hops(path)
@@ -87,7 +87,7 @@ def page_hop_counts(
         return actions.sparkSession.createDataFrame(
             [], "from_page bigint, to_page bigint, hop_count bigint"
         )
-    moves = _moves(actions, partitions).where(F.col("from_page").isin(sorted({a for a, _ in hops})))
+    moves = _moves(actions).where(F.col("from_page").isin(sorted({a for a, _ in hops})))
     wanted = _hop_frame(actions.sparkSession, path)
     return (
         moves.join(F.broadcast(wanted), ["from_page", "to_page"], "left_semi")
@@ -110,7 +110,7 @@ def _hop_label() -> F.Column:
 
 
 def page_conversion(
-    actions: DataFrame, path: Sequence[int] = DEFAULT_PATH, partitions: int | None = None
+    actions: DataFrame, path: Sequence[int] = DEFAULT_PATH
 ) -> DataFrame:
     """Single-hop conversion along ``path``.
 
@@ -118,7 +118,7 @@ def page_conversion(
     pages, ``hop_count``, ``visit_count`` of page a, ``rate`` and
     ``rate_text`` (two decimals, half-even, no leading zero below 1%).
     """
-    rated = _rates(page_hop_counts(actions, path, partitions), page_visit_counts(actions, path))
+    rated = _rates(page_hop_counts(actions, path), page_visit_counts(actions, path))
     return rated.select(
         _hop_label().alias("hop"),
         "from_page",
@@ -130,10 +130,10 @@ def page_conversion(
     )
 
 
-def page_conversion_all_hops(actions: DataFrame, partitions: int | None = None) -> DataFrame:
+def page_conversion_all_hops(actions: DataFrame) -> DataFrame:
     """Conversion of every page pair that occurs as a move."""
     hops = (
-        _moves(actions, partitions)
+        _moves(actions)
         .groupBy("from_page", "to_page")
         .agg(F.count(F.lit(1)).alias("hop_count"))
     )
@@ -142,7 +142,7 @@ def page_conversion_all_hops(actions: DataFrame, partitions: int | None = None)
 
 
 def daily_page_conversion(
-    actions: DataFrame, path: Sequence[int] = DEFAULT_PATH, partitions: int | None = None
+    actions: DataFrame, path: Sequence[int] = DEFAULT_PATH
 ) -> DataFrame:
     """Conversion along ``path`` per day of ``action_time``.
 
@@ -153,7 +153,7 @@ def daily_page_conversion(
     sources = sorted({a for a, _ in hops})
     day = F.substring("action_time", 1, 10)
     moves = (
-        _moves(actions, partitions)
+        _moves(actions)
         .where(F.col("from_page").isin(sources))
         .join(F.broadcast(_hop_frame(actions.sparkSession, path)), ["from_page", "to_page"], "left_semi")
         .groupBy(day.alias("day"), "from_page", "to_page")
@@ -169,12 +169,12 @@ def daily_page_conversion(
     )
 
 
-def top_page_sequences(actions: DataFrame, k: int = 20, partitions: int | None = None) -> DataFrame:
+def top_page_sequences(actions: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most frequent runs of three consecutive pages.
 
     Ties go to the smaller pages; ``position`` numbers the result 1..k.
     """
-    runs = with_next(actions, "session_id", _SESSION_ORDER, "page_id", steps=2, partitions=partitions)
+    runs = with_next(actions, "session_id", _SESSION_ORDER, "page_id", steps=2)
     counted = (
         runs.where(F.col("next2_page_id").isNotNull())
         .groupBy(
@@ -215,12 +215,12 @@ def entry_exit_pages(actions: DataFrame) -> DataFrame:
     )
 
 
-def session_page_paths(actions: DataFrame, partitions: int | None = None) -> DataFrame:
+def session_page_paths(actions: DataFrame) -> DataFrame:
     """Each session's pages in order, with its first and last action time.
 
     A very large session yields one very long array, unshortened.
     """
-    lists = ordered_lists(actions, "session_id", "action_time", "page_id", partitions)
+    lists = ordered_lists(actions, "session_id", "action_time", "page_id")
     return lists.select(
         "session_id",
         F.col("values").alias("pages"),
@@ -230,7 +230,7 @@ def session_page_paths(actions: DataFrame, partitions: int | None = None) -> Dat
     )
 
 
-def search_to_click_conversion(actions: DataFrame, within: int = 3, partitions: int | None = None) -> DataFrame:
+def search_to_click_conversion(actions: DataFrame, within: int = 3) -> DataFrame:
     """Per keyword: searches, and how many a click followed within ``within`` rows.
 
     A search is a row whose keyword is present; it converts when one of the
@@ -242,7 +242,7 @@ def search_to_click_conversion(actions: DataFrame, within: int = 3, partitions:
     kind = F.when(is_click(), F.lit(ACTION_CLICK)).otherwise(F.lit("other")).alias("kind")
     keyword = F.when(is_search(), F.col("search_keyword")).alias("keyword")
     rows = actions.select("session_id", "action_time", "page_id", keyword, kind)
-    ahead = with_next(rows, "session_id", ["action_time", "page_id", "keyword"], "kind", within, partitions)
+    ahead = with_next(rows, "session_id", ["action_time", "page_id", "keyword"], "kind", within)
     names = next_names("kind", within)
     clicked = F.lit(False)
     for name in names:

@@ -20,10 +20,10 @@ from clicklens.sources.shared import ensure_checkpoint_dir, materialize
 DAMPING = 0.85
 
 
-def page_move_weights(actions: DataFrame, partitions: int | None = None) -> DataFrame:
+def page_move_weights(actions: DataFrame) -> DataFrame:
     """``(src, dst, w)``: the number of moves from page src to page dst."""
     return (
-        session_transitions(actions, partitions)
+        session_transitions(actions)
         .where(F.col("next_page_id").isNotNull())
         .groupBy(F.col("page_id").alias("src"), F.col("next_page_id").alias("dst"))
         .agg(F.count(F.lit(1)).alias("w"))

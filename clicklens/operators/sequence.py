@@ -1,44 +1,22 @@
 """Next rows within a group in sort order, without putting a group in one task.
 
-``F.lead(...).over(Window.partitionBy(key).orderBy(...))`` sends every row
-of a key to one task. The action log has one crawler session holding a
-large share of all rows, so that task would hold a large share of the
-data. :func:`with_next` instead:
-
-1. range-partitions the rows on ``(key, order..., value)``, sorts each
-   partition and checkpoints the result to the shared folder. Range bounds
-   come from a sample of the full composite key, so a hot key is spread
-   over as many partitions as its size needs, and every partition is one
-   contiguous slice of the global order. The reliable checkpoint fixes
-   which rows sit in which partition for the two passes below (a second
-   range exchange would sample new bounds) and cuts the lineage;
-2. computes the next ``steps`` values inside each partition with a
-   vectorized pandas pass (``mapInPandas``), streaming Arrow batches and
-   carrying the last rows of a batch into the next one;
-3. fixes the last ``steps`` rows of each partition, whose successors start
-   the following non-empty partitions. Those successors come from the
-   first ``steps`` rows of every partition (at most ``steps`` times the
-   partition count, a bound that does not grow with the data), computed
-   in the JVM from the same checkpointed partitions, and joined back by
-   broadcast.
-
-The value column takes part in the sort, so rows that tie on key and
-order also tie on value and every evaluation sees the same sequence.
+``F.lead(...).over(Window.partitionBy(key).orderBy(...))`` sends every row of a
+key to one task. The action log has one crawler session holding a large share of
+all rows, so a group is divided here by the hour of its first order column. Hours
+sort like the texts they begin, so a row's successors lie in its own hour or begin
+a later one: ``lead`` finds the former, and the first rows of each hour, a few
+per group and hour, supply the latter.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from clicklens.sources.shared import ensure_checkpoint_dir
 
-_PID = "_pid"
-_AFTER = "_after"
+# Characters of a ``yyyy-MM-dd HH:mm:ss`` text up to the hour.
+HOUR = 13
 
+_PART = "_part"
 
 
 def next_names(value: str, steps: int, prefix: str = "next") -> list[str]:
@@ -46,107 +24,31 @@ def next_names(value: str, steps: int, prefix: str = "next") -> list[str]:
     return [f"{prefix}_{value}" if j == 1 else f"{prefix}{j}_{value}" for j in range(1, steps + 1)]
 
 
-def _local_next(key: str, value: str, names: list[str]):
-    steps = len(names)
-
-    def leads(pdf: pd.DataFrame) -> pd.DataFrame:
-        keys = pdf[key]
-        values = pdf[value]
-        if pd.api.types.is_integer_dtype(values.dtype):
-            values = values.astype("Int64")
-        out = pdf.copy()
-        for j, name in enumerate(names, start=1):
-            same = keys.shift(-j).eq(keys)
-            out[name] = values.shift(-j).where(same)
-        return out
-
-    def run(batches):
-        pid = TaskContext.get().partitionId()
-        carry = None
-        for pdf in batches:
-            if carry is not None:
-                pdf = pd.concat([carry, pdf], ignore_index=True)
-            if len(pdf) <= steps:
-                carry = pdf
-                continue
-            out = leads(pdf).iloc[:-steps]
-            out[_PID] = pid
-            out[_AFTER] = steps
-            carry = pdf.iloc[-steps:].reset_index(drop=True)
-            yield out
-        if carry is not None and len(carry):
-            out = leads(carry)
-            out[_PID] = pid
-            out[_AFTER] = list(range(len(carry) - 1, -1, -1))
-            yield out
-
-    return run
-
-
-def sorted_slices(df: DataFrame, sort_cols: list[str], partitions: int | None = None) -> DataFrame:
-    """``df`` range-partitioned and sorted on ``sort_cols``, checkpointed.
-
-    Partition i holds one contiguous slice of the global order, and the
-    slices stay fixed for every later read of the returned frame. With no
-    ``partitions`` the count comes from ``spark.sql.shuffle.partitions``,
-    and adaptive execution may merge neighbouring small ranges.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    # Without an explicit count, adaptive execution may merge small ranges.
-    ranged = df.repartitionByRange(partitions, *sort_cols) if partitions else df.repartitionByRange(*sort_cols)
-    return ranged.sortWithinPartitions(*sort_cols).checkpoint(eager=True)
-
-
-def _runs(key: str, order: str, value: str):
-    def run(batches):
-        pid = TaskContext.get().partitionId()
-        for seq, pdf in enumerate(batches):
-            if pdf.empty:
-                continue
-            grouped = pdf.groupby(key, sort=False)
-            out = grouped.agg(
-                _values=(value, list),
-                _n=(value, "size"),
-                _first=(order, "min"),
-                _last=(order, "max"),
-            ).reset_index()
-            out["_pid"] = pid
-            out["_seq"] = seq
-            yield out
-
-    return run
+def _part(order: str) -> Column:
+    return F.coalesce(F.substring(F.col(order).cast("string"), 1, HOUR), F.lit("")).alias(_PART)
 
 
-def ordered_lists(
-    df: DataFrame, key: str, order: str, value: str, partitions: int | None = None
-) -> DataFrame:
+def ordered_lists(df: DataFrame, key: str, order: str, value: str) -> DataFrame:
     """One row per ``key`` with all its ``value``s in ``(order, value)`` order.
 
     Output: ``key``, ``values`` (array), ``n`` (its length), ``first`` and
-    ``last`` (the smallest and largest ``order``). Sorting happens in
-    parallel over range slices; each slice emits its runs as short ordered
-    arrays, and the final step only concatenates a key's runs in slice
-    order. A key's full list is one output row, so building that row is the
-    only work that scales with the key's size.
+    ``last`` (the smallest and largest ``order``). Each hour of a key is sorted
+    apart; the final step only joins a key's hours in their order. A key's full
+    list is one output row, so building that row is the only work that scales
+    with the key's size.
     """
-    sort_cols = [key, order, value]
-    ranged = sorted_slices(df.select(*sort_cols), sort_cols, partitions)
-    fields = ranged.schema
-    schema = T.StructType(
-        [
-            fields[key],
-            T.StructField("_values", T.ArrayType(fields[value].dataType), True),
-            T.StructField("_n", T.LongType(), False),
-            T.StructField("_first", fields[order].dataType, True),
-            T.StructField("_last", fields[order].dataType, True),
-            T.StructField("_pid", T.IntegerType(), False),
-            T.StructField("_seq", T.IntegerType(), False),
-        ]
+    hours = df.select(key, _part(order), F.struct(order, value).alias("_row")).groupBy(key, _PART).agg(
+        F.sort_array(F.collect_list("_row")).alias("_rows")
+    )
+    parts = hours.select(
+        key,
+        F.struct(_PART, F.transform("_rows", lambda r: r[value]).alias("v")).alias("_hour"),
+        F.size("_rows").cast("long").alias("_n"),
+        F.get("_rows", F.lit(0))[order].alias("_first"),
+        F.element_at("_rows", -1)[order].alias("_last"),
     )
-    runs = ranged.mapInPandas(_runs(key, order, value), schema)
-    chunks = F.sort_array(F.collect_list(F.struct("_pid", "_seq", "_values")))
-    return runs.groupBy(key).agg(
-        F.flatten(F.transform(chunks, lambda c: c["_values"])).alias("values"),
+    return parts.groupBy(key).agg(
+        F.flatten(F.transform(F.sort_array(F.collect_list("_hour")), lambda h: h["v"])).alias("values"),
         F.sum("_n").alias("n"),
         F.min("_first").alias("first"),
         F.max("_last").alias("last"),
@@ -154,77 +56,43 @@ def ordered_lists(
 
 
 def with_next(
-    df: DataFrame,
-    key: str,
-    order: list[str],
-    value: str,
-    steps: int = 1,
-    partitions: int | None = None,
-    prefix: str = "next",
+    df: DataFrame, key: str, order: list[str], value: str, steps: int = 1, prefix: str = "next"
 ) -> DataFrame:
     """Every row of ``df`` with the ``value`` of its next ``steps`` rows.
 
-    Rows are grouped by ``key`` and ordered by ``order`` then ``value``;
-    rows equal in all of them are interchangeable. A successor outside the
-    row's group is NULL. Output columns: ``key``, ``order...``, ``value``
-    and one column per step (see :func:`next_names`). Only these columns
-    are carried, so pass a narrow frame and derive the rest afterwards.
+    Rows are grouped by ``key`` and ordered by ``order`` then ``value``; rows
+    equal in all of them are interchangeable. The first order column is a text
+    that begins with a date and hour. A successor outside the row's group is
+    NULL. Output columns: ``key``, ``order...``, ``value`` and one column per
+    step (see :func:`next_names`). Only these columns are carried, so pass a
+    narrow frame and derive the rest afterwards.
     """
-    names = next_names(value, steps, prefix)
-    sort_cols = [key, *order, value]
-    base = df.select(*sort_cols)
-    ranged = sorted_slices(base, sort_cols, partitions)
-
-    value_type = base.schema[value].dataType
-    out_schema = T.StructType(
-        list(base.schema.fields)
-        + [T.StructField(n, value_type, True) for n in names]
-        + [T.StructField(_PID, T.IntegerType(), False), T.StructField(_AFTER, T.IntegerType(), False)]
+    columns = [key, *order, value]
+    within = Window.partitionBy(key, _PART).orderBy(*order, value)
+    # A struct tells a NULL value from no row at all.
+    held = F.struct(F.col(value).alias("v"))
+    ahead = [f"_ahead{j}" for j in range(1, steps + 1)]
+    rows = df.select(*columns, _part(order[0])).select(
+        *columns,
+        _PART,
+        F.row_number().over(within).alias("_nth"),
+        *[F.lead(held, j).over(within).alias(name) for j, name in enumerate(ahead, start=1)],
     )
-    local = ranged.mapInPandas(_local_next(key, value, names), out_schema)
-
-    # First `steps` rows of every partition, from the same range exchange.
     heads = (
-        ranged.select(
-            F.spark_partition_id().alias(_PID),
-            F.monotonically_increasing_id().alias("_mid"),
-            F.col(key).alias("_hkey"),
-            F.col(value).alias("_hval"),
-        )
-        .withColumn("_pos", F.col("_mid") - F.shiftleft(F.col(_PID).cast("long"), 33))
-        .where(F.col("_pos") < steps)
-        .drop("_mid")
-    )
-    # At most steps x partitions rows, so one ordered window is cheap.
-    in_order = Window.orderBy(_PID, "_pos")
-    ahead = heads.select(
-        _PID,
-        "_pos",
-        *[F.lead("_hkey", j).over(in_order).alias(f"_k{j}") for j in range(steps)],
-        *[F.lead("_hval", j).over(in_order).alias(f"_v{j}") for j in range(steps)],
+        rows.where(F.col("_nth") <= steps)
+        .groupBy(F.col(key).alias("_key"), F.col(_PART).alias("_of"))
+        .agg(F.transform(F.sort_array(F.collect_list(F.struct("_nth", held.alias("h")))), lambda r: r["h"]).alias("_head"))
     )
-    firsts = ahead.where(F.col("_pos") == 0)
-    following = firsts.select(
-        F.col(_PID).alias("_fix_pid"),
-        F.lead(_PID).over(Window.orderBy(_PID)).alias("_next_pid"),
-    )
-    fix = following.join(
-        firsts.drop("_pos").withColumnRenamed(_PID, "_next_pid"), "_next_pid", "inner"
-    ).drop("_next_pid")
-
-    joined = local.join(
-        F.broadcast(fix),
-        (local[_PID] == fix["_fix_pid"]) & (local[_AFTER] < steps),
-        "left",
+    # Each hour has a row at least, so as many hours as steps are enough.
+    later = Window.partitionBy("_key").orderBy("_of")
+    none = F.array().cast(heads.schema["_head"].dataType)
+    following = heads.select(
+        "_key", "_of", F.concat(*[F.coalesce(F.lead("_head", j).over(later), none) for j in range(1, steps + 1)]).alias("_later")
     )
-    result = []
-    for j, name in enumerate(names, start=1):
-        fixed = F.lit(None).cast(value_type)
-        for after in range(j):
-            idx = j - after - 1
-            fixed = F.when(
-                F.col(_AFTER) == after,
-                F.when(F.col(f"_k{idx}") == F.col(key), F.col(f"_v{idx}")),
-            ).otherwise(fixed)
-        result.append(F.when(F.col(_AFTER) >= j, F.col(name)).otherwise(fixed).alias(name))
-    return joined.select(*sort_cols, *result)
+    joined = rows.join(following, F.col(key).eqNullSafe(F.col("_key")) & (F.col(_PART) == F.col("_of")), "left")
+    left_here = sum((F.col(name).isNotNull().cast("int") for name in ahead), F.lit(0))
+    found = [
+        F.when(F.col(own).isNotNull(), F.col(own)["v"]).otherwise(F.get("_later", F.lit(j) - left_here)["v"]).alias(name)
+        for j, (own, name) in enumerate(zip(ahead, next_names(value, steps, prefix), strict=True))
+    ]
+    return joined.select(*columns, *found)

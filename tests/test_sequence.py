@@ -1,4 +1,4 @@
-"""The range-partitioned "next row" operator against a brute-force pandas version."""
+"""The "next row" operator against a brute-force pandas version."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from compare import data_dir
 
-from clicklens.operators.sequence import ordered_lists, sorted_slices, with_next
+from clicklens.operators.sequence import ordered_lists, with_next
 from clicklens.sources import tables
 
 
@@ -22,6 +22,7 @@ def brute(actions):
     grouped = pdf.groupby("session_id", sort=False)["page_id"]
     pdf["n1"] = grouped.shift(-1).astype("Int64")
     pdf["n2"] = grouped.shift(-2).astype("Int64")
+    pdf["n3"] = grouped.shift(-3).astype("Int64")
     return pdf
 
 
@@ -30,30 +31,31 @@ def as_rows(pdf: pd.DataFrame) -> list[tuple]:
     return sorted(out, key=lambda r: tuple((v is None, v if v is not None else 0) for v in r))
 
 
-@pytest.mark.parametrize("partitions", [1, 7, 64])
-def test_next_rows_match_brute_force(spark, actions, brute, partitions):
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
-    try:
-        got = with_next(actions, "session_id", ["action_time"], "page_id", steps=2, partitions=partitions)
-        got_pdf = got.toPandas()
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-    got_pdf.columns = ["session_id", "action_time", "page_id", "n1", "n2"]
-    assert as_rows(got_pdf) == as_rows(brute)
+@pytest.mark.parametrize("steps", [1, 2, 3])
+def test_next_rows_match_brute_force(actions, brute, steps):
+    got = with_next(actions, "session_id", ["action_time"], "page_id", steps=steps).toPandas()
+    names = ["n1", "n2", "n3"][:steps]
+    got.columns = ["session_id", "action_time", "page_id", *names]
+    assert as_rows(got) == as_rows(brute[["session_id", "action_time", "page_id", *names]])
 
 
-def test_hot_session_spreads_over_partitions(spark, actions):
-    hot = actions.groupBy("session_id").count().orderBy("count", ascending=False).first()["session_id"]
-    ranged = sorted_slices(actions.select("session_id", "action_time", "page_id"),
-                           ["session_id", "action_time", "page_id"], 32)
-    from pyspark.sql import functions as F
+def test_next_rows_do_not_depend_on_partitions(actions, brute):
+    want = as_rows(brute[["session_id", "action_time", "page_id", "n1"]])
+    spread = with_next(actions.repartition(16), "session_id", ["action_time"], "page_id")
+    assert as_rows(spread.coalesce(1).toPandas()) == want
+    days = spread.where("action_time < '2025-09-10'").union(spread.where("action_time >= '2025-09-10'"))
+    assert as_rows(days.toPandas()) == want
 
-    holding = ranged.where(F.col("session_id") == hot).select(F.spark_partition_id()).distinct().count()
-    assert holding > 1
+
+def test_an_hour_is_the_largest_unit_of_a_session(actions):
+    """No window or sort of the plan sees a whole session's rows."""
+    plan = with_next(actions, "session_id", ["action_time"], "page_id")._jdf.queryExecution().optimizedPlan().toString()
+    leads = [line for line in plan.splitlines() if "Window [" in line and "row_number" in line]
+    assert leads and all("_part" in line.split("], [")[1] for line in leads)
 
 
 def test_ordered_lists_match_brute_force(spark, actions, brute):
-    got = ordered_lists(actions, "session_id", "action_time", "page_id", partitions=16).collect()
+    got = ordered_lists(actions, "session_id", "action_time", "page_id").collect()
     want = brute.groupby("session_id", sort=False)["page_id"].apply(list).to_dict()
     assert len(got) == len(want)
     for row in got:
