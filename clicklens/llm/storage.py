@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame
 
 from clicklens.sources.shared import materialize
 
-_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def written(df: DataFrame, job: str) -> DataFrame:
@@ -20,12 +23,14 @@ def written(df: DataFrame, job: str) -> DataFrame:
     The shuffle files behind the write are dropped as soon as it ends.
     """
     conf = df.sparkSession.conf
-    before = conf.get(_CLEANUP, "false")
-    conf.set(_CLEANUP, "true")
+    before = {key: conf.get(key) for key in _WHILE_WRITING}
+    for key, value in _WHILE_WRITING.items():
+        conf.set(key, value)
     try:
         return materialize(df, job)
     finally:
-        conf.set(_CLEANUP, before)
+        for key, value in before.items():
+            conf.set(key, value)
 
 
 def shuffle_partitions(df: DataFrame) -> int:
