@@ -20,6 +20,8 @@ named-city clicks, then the remaining share as ``其他`` ("other"):
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -168,10 +170,25 @@ def rank_in(partition: list[str], order: Column) -> Column:
     return F.rank().over(Window.partitionBy(*partition).orderBy(order)).cast("bigint")
 
 
+def _join_groups(left: DataFrame, right: DataFrame, columns: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``columns``, where NULL equals NULL; keeps the left side's."""
+    right = right.withColumnsRenamed({c: f"_{c}" for c in columns})
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns]
+    return left.join(right, reduce(lambda a, b: a & b, same), how).drop(*[f"_{c}" for c in columns])
+
+
 def area_product_ranks(actions: DataFrame, products: DataFrame, cities: DataFrame) -> DataFrame:
-    """Every (area, product_name) with its ``ct`` and rank within the area."""
+    """Every (area, product_name) with its ``ct`` and rank within the area.
+
+    Ties share a rank and the next rank skips, so a rank is one more than the
+    names with more clicks. Those are summed over the different click counts of
+    an area; no task sees all its product names.
+    """
     clicks = area_product_clicks(actions, products, cities)
-    return clicks.withColumn("rk", rank_in(["area"], F.desc("ct")))
+    names = clicks.groupBy("area", "ct").agg(F.count(F.lit(1)).alias("names"))
+    above = Window.partitionBy("area").orderBy(F.desc("ct")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = names.select("area", "ct", (F.coalesce(F.sum("names").over(above), F.lit(0)) + 1).alias("rk"))
+    return _join_groups(clicks, ranks, ["area", "ct"])
 
 
 def area_top_products(
@@ -183,13 +200,16 @@ def area_top_products(
 ) -> DataFrame:
     """Products ranked ``<= n`` by clicks in each area, with the city remark.
 
-    Ties share a rank, so an area can return more than ``n`` rows. The
-    ``rank() <= n`` filter plans as a ``WindowGroupLimit`` ahead of the
-    window's shuffle.
+    Ties share a rank, so an area can return more than ``n`` rows. Names are
+    ranked by their totals first (``rank() <= n`` plans as a
+    ``WindowGroupLimit`` ahead of the window's shuffle); cities are looked at
+    only for those that remain.
     """
-    groups = city_groups(area_city_counts(actions, products, cities))
-    ranked = groups.withColumn("rk", rank_in(["area"], F.desc("ct")))
-    return ranked.where(F.col("rk") <= n).select(*GROUP, "ct", _remark(compact).alias("remark"))
+    counts = area_city_counts(actions, products, cities)
+    totals = counts.groupBy(*GROUP).agg(F.sum("n").alias("ct"))
+    best = totals.withColumn("rk", rank_in(["area"], F.desc("ct"))).where(F.col("rk") <= n).select(*GROUP)
+    kept = _join_groups(counts, best, GROUP, "left_semi")
+    return city_groups(kept).select(*GROUP, "ct", _remark(compact).alias("remark"))
 
 
 def area_category_clicks(actions: DataFrame, cities: DataFrame, n: int = 3) -> DataFrame:

@@ -27,7 +27,6 @@ _RANKED = "ARRAY<STRUCT<neg: BIGINT, city_name: STRING, n: BIGINT>>"
 STAGES = (
     "click_cells",
     "area_city_clicks",
-    "area_product_remarks",
     "area_product_ranked",
     "area_top_products",
 )
@@ -105,14 +104,16 @@ def register_area_report_views(spark: SparkSession, n: int = 3, compact: bool =
             JOIN {tables.PRODUCTS} AS pi ON c.click_product_id = pi.product_id
             JOIN {tables.CITIES} AS ci ON c.city_id = ci.city_id
             GROUP BY ci.area, pi.product_name, ci.city_name""",
-        "area_product_remarks": f"""
-            SELECT area, product_name, sum(n) AS ct,
-              {remark}(collect_list(named_struct('city_name', city_name, 'n', n))) AS remark
-            FROM area_city_clicks GROUP BY area, product_name""",
         "area_product_ranked": """
-            SELECT *, rank() OVER (PARTITION BY area ORDER BY ct DESC) AS rk FROM area_product_remarks""",
+            SELECT area, product_name, sum(n) AS ct, rank() OVER (PARTITION BY area ORDER BY sum(n) DESC) AS rk
+            FROM area_city_clicks GROUP BY area, product_name""",
         "area_top_products": f"""
-            SELECT area, product_name, ct, remark FROM area_product_ranked WHERE rk <= {int(n)}""",
+            SELECT c.area, c.product_name, r.ct,
+              {remark}(collect_list(named_struct('city_name', c.city_name, 'n', c.n))) AS remark
+            FROM area_city_clicks AS c
+            JOIN (SELECT * FROM area_product_ranked WHERE rk <= {int(n)}) AS r
+              ON c.area <=> r.area AND c.product_name <=> r.product_name
+            GROUP BY c.area, c.product_name, r.ct""",
     }
     for name in STAGES:
         spark.sql(stages[name]).createOrReplaceTempView(name)

@@ -71,6 +71,25 @@ def test_quarantine_keeps_every_line_once(spark, workdir):
     assert bad.join(action_log.parse_lines(bad.select("line")), how="left_anti").count() == bad.count()
 
 
+@pytest.mark.parametrize("kind", ["clean", "bad", "empty"])
+def test_both_ingest_tables_exist_whatever_the_log_holds(spark, workdir, kind):
+    lines = tables.read_action_log(spark, data_dir("odd"))
+    good = action_log.well_formed()
+    lines = lines.where({"clean": good, "bad": ~good, "empty": good & ~good}[kind])
+    table, quarantine = outputs.ingest_log_with_quarantine(lines, os.path.join(workdir, kind))
+    n_good = spark.read.schema(tables.ACTION_SCHEMA).parquet(table).count()
+    n_bad = outputs.read_quarantine(spark, quarantine).count()
+    assert n_good + n_bad == lines.count()
+    assert {"clean": n_bad == 0 < n_good, "bad": n_good == 0 < n_bad, "empty": n_good == n_bad == 0}[kind]
+
+
+def test_a_stored_report_stays_readable_after_the_next(spark):
+    first = outputs.area_top_products(spark, data_dir("odd"))
+    second = outputs.area_top_products_compact(spark, data_dir("odd"))
+    assert first.count() == second.count() > 0
+    assert first.select("area", "product_name", "ct").exceptAll(second.select("area", "product_name", "ct")).isEmpty()
+
+
 def test_dedup_keeps_each_distinct_row_once(spark):
     actions = tables.read_actions(spark, data_dir("odd"))
     deduped = quality.dedup_actions(actions)
