@@ -144,14 +144,37 @@ def test_propensity_beats_chance_on_held_out_sessions(spark, actions):
     assert scored.where((F.col("propensity") < 0) | (F.col("propensity") > 1)).count() == 0
 
 
-def test_recommendations_are_new_catalog_products(spark, actions):
+def test_features_ignore_orders_and_payments(spark, actions):
+    columns = ["session_id", *models.SESSION_FEATURES]
+    unpaid = actions.where("order_category_ids = 'null' and pay_category_ids = 'null'")
+    last = unpaid.groupBy("session_id").agg(F.max("action_time").alias("t"))
+    # Made-up payments, one after the last row of every session.
+    later = unpaid.dropDuplicates(["session_id"]).join(last, "session_id").withColumns(
+        {
+            "action_time": F.concat("t", F.lit("~")), "search_keyword": F.lit("null"), "click_category_id": F.lit(-1),
+            "click_product_id": F.lit(-1), "pay_category_ids": F.lit("1"), "pay_product_ids": F.lit("1"),
+        }
+    ).select(*unpaid.columns)
+    before = models.session_features(unpaid).select(*columns)
+    after = models.session_features(unpaid.unionByName(later)).select(*columns)
+    assert before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
+
+
+def test_every_user_gets_new_catalog_products(spark, actions):
     products = tables.read_products(spark, data_dir("odd"))
-    recs = models.product_co_click_recommendations(actions, products, k=5)
-    assert recs.groupBy("user_id").count().where("count > 5").count() == 0
-    assert recs.join(products, "product_id", "left_anti").count() == 0
+    large = 3_000_000_000
+    actions = actions.withColumn("user_id", F.col("user_id") + large)
+    recs = models.product_co_click_recommendations(actions, products, k=5).cache()
+    catalog = products.select("product_id").distinct()
     clicked = actions.select("user_id", F.col("click_product_id").alias("product_id")).distinct()
-    assert recs.join(clicked, ["user_id", "product_id"], "left_semi").count() == 0
-    assert recs.count() > 0
+    assert recs.join(catalog, "product_id", "left_anti").isEmpty()
+    assert recs.join(clicked, ["user_id", "product_id"], "left_semi").isEmpty()
+    left = clicked.join(catalog, "product_id").groupBy("user_id").agg(F.count("*").alias("n"))
+    want = actions.select("user_id").distinct().join(left, "user_id", "left").select(
+        "user_id", F.least(F.lit(5), F.lit(catalog.count()) - F.coalesce("n", F.lit(0))).alias("k")
+    ).where("k > 0")
+    got = recs.groupBy("user_id").agg(F.count("*").alias("k"))
+    assert {(r[0], r[1]) for r in want.collect()} == {(r[0], r[1]) for r in got.collect()}
 
 
 def test_forecast_covers_the_next_week(spark, actions):
