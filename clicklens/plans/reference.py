@@ -8,7 +8,7 @@ arrays, approximations, models, streams) have no entry.
 
 from __future__ import annotations
 
-from clicklens.operators import activity, areas, categories, conversion, quality, sessions
+from clicklens.operators import activity, areas, categories, conversion, journeys, quality, sessions
 from clicklens.sources import action_log
 from clicklens.sources.tables import ACTION_COLUMNS, ACTION_NUMERIC_COLUMNS
 from clicklens.streaming import queries as streaming
@@ -72,6 +72,10 @@ REFERENCE_SQL: dict[str, str] = {
     "product_click_counts": activity.PRODUCT_CLICK_COUNTS_SQL,
     "hourly_action_counts": activity.HOURLY_ACTION_COUNTS_SQL,
     "session_length_histogram": activity.SESSION_LENGTH_HISTOGRAM_SQL,
+    "search_refinements": journeys.SEARCH_REFINEMENTS_SQL,
+    "user_retention": journeys.USER_RETENTION_SQL,
+    "product_purchase_funnel": journeys.PRODUCT_PURCHASE_FUNNEL_SQL,
+    "products_ordered_together": journeys.PRODUCTS_ORDERED_TOGETHER_SQL,
     "duplicate_action_rows": quality.DUPLICATE_ACTION_ROWS_SQL,
     "action_dedup": quality.ACTION_DEDUP_SQL,
     "late_actions": quality.LATE_ACTIONS_SQL,

@@ -16,6 +16,7 @@ from clicklens.operators import (
     categories,
     conversion,
     graph,
+    journeys,
     models,
     normalize,
     quality,
@@ -327,6 +328,29 @@ def co_click_product_components(spark: SparkSession, data_dir: str) -> DataFrame
     return graph.co_click_components(_actions(spark, data_dir))
 
 
+# Journeys of users.
+
+
+def search_refinements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often one search follows another, per keyword pair."""
+    return journeys.search_refinements(_actions(spark, data_dir))
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each day's new users that is active days later."""
+    return journeys.user_retention(_actions(spark, data_dir))
+
+
+def product_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who clicked, then ordered, then paid for each product."""
+    return journeys.product_purchase_funnel(_actions(spark, data_dir))
+
+
+def products_ordered_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products found in one order, with their lift."""
+    return journeys.products_ordered_together(_actions(spark, data_dir))
+
+
 # Learned reports.
 
 
