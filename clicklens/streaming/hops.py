@@ -15,7 +15,7 @@ A bucket's rows all sort before the next hour's, so the session's moves
 are the moves inside each bucket plus one move from the last row of each
 non-empty bucket to the first row of the next. A micro-batch reads only
 the stored days it touched (partition pruning), and orders bucket rows
-with the range-partitioned operator, so neither a hot session nor the
+with the hour-by-hour operator, so neither a hot session nor the
 length of the history lands in one task. The result is rebuilt from the
 latest summary of every bucket, one row per bucket. A replayed micro-batch
 rewrites its own folders with the same content.
@@ -160,8 +160,6 @@ def process_batch(
     rows.write.mode("overwrite").partitionBy("day").parquet(f"{state_folder}/rows/batch={batch_id}")
     # The days one micro-batch covers: bounded by the time span it brings.
     days = [r["day"] for r in rows.select("day").distinct().collect()]
-    if not days:
-        return
     stored = (
         spark.read.schema(ROW_SCHEMA)
         .parquet(f"{state_folder}/rows")
@@ -181,22 +179,18 @@ def page_conversion_stream(
     result_folder: str,
     checkpoint: str,
     path: Sequence[int] = DEFAULT_PATH,
-    refresh_every: int = 1,
     once: bool = True,
 ) -> StreamingQuery:
     """Keep ``result_folder`` equal to page conversion over all rows so far.
 
-    Every micro-batch updates the bucket summaries it touched; every
-    ``refresh_every`` batches (and on the first) the result is rewritten
-    from the summaries. Call :func:`refresh` after the stream stops to
-    bring the result up to date when ``refresh_every`` is above one.
+    Every micro-batch updates the bucket summaries it touched and rewrites the
+    result from the summaries.
     """
     spark = actions.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
         process_batch(spark, batch, batch_id, state_folder, path)
-        if batch_id % refresh_every == 0:
-            refresh(spark, state_folder, result_folder, path, upto=batch_id)
+        refresh(spark, state_folder, result_folder, path, upto=batch_id)
 
     writer = actions.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")

@@ -10,6 +10,7 @@ from compare import data_dir, spark_rows
 from pyspark.sql import functions as F
 
 from clicklens.operators import categories, conversion, quality
+from clicklens.plans import streams
 from clicklens.sources import tables
 from clicklens.streaming import hops, queries
 from clicklens.streaming.sources import stream_parquet
@@ -130,3 +131,36 @@ def test_hourly_clicks_count_late_rows(spark, actions, workdir):
         F.substring("action_time", 1, 13).alias("hour"), F.col("click_category_id").cast("string").alias("category_id")
     ).count()
     assert spark_rows(spark.read.parquet(out)) == spark_rows(clicks)
+
+
+JOBS = [
+    streams.action_log_stream_ingest,
+    streams.streaming_category_totals,
+    streams.streaming_top_categories,
+    streams.streaming_page_hop_counts,
+    streams.streaming_area_product_clicks,
+    streams.streaming_hourly_category_clicks,
+    streams.streaming_action_dedup,
+]
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_a_job_started_again_reads_only_new_files(spark, workdir, job):
+    source = f"{workdir}/data"
+    for name in ("user_visit_action", "action_log"):
+        table = tables.read_table(spark, data_dir("sf0.001"), name)
+        table.limit(200).write.parquet(f"{source}/{name}.parquet")
+    for name in ("product_info", "city_info"):
+        tables.read_table(spark, data_dir("sf0.001"), name).write.parquet(f"{source}/{name}.parquet")
+    folder = f"{workdir}/job"
+    first = job(spark, source, folder).collect()
+    assert sorted(map(repr, job(spark, source, folder).collect())) == sorted(map(repr, first))
+    for name in ("user_visit_action", "action_log"):
+        tables.read_table(spark, data_dir("odd"), name).limit(300).write.mode("append").parquet(f"{source}/{name}.parquet")
+    again = job(spark, source, folder).collect()
+    assert sorted(map(repr, again)) == sorted(map(repr, job(spark, source).collect()))
+
+
+def test_page_conversion_of_an_empty_stream(spark, workdir):
+    tables.read_actions(spark, data_dir("odd")).limit(0).write.parquet(f"{workdir}/user_visit_action.parquet")
+    assert streams.streaming_page_hop_counts(spark, workdir).count() == 0
