@@ -4,8 +4,8 @@ The join is exact. Documents with equal shingle sets are one to begin with. Two
 sets that are similar enough share one of their first few shingles in any fixed
 order (the prefix filter), which leaves few documents to look at closer:
 
-1. In the order of hashes, a document without a shared shingle in its prefix has
-   no partner.
+1. In the order of hashes, similar documents share several shingles of slightly
+   longer prefixes. A document with too few shared ones there has no partner.
 2. Among the rest, shingles are counted. With the rarest first, prefixes avoid
    common passages, and documents with a shared one form families.
 3. Within a family, T-occurrence search finds each document's partners: inverted
@@ -36,6 +36,8 @@ SHINGLE = 5
 # Least similarity, in hundredths.
 SIMILARITY = 80
 BLOCK = 1500
+# A prefix is longer than it must be by a tenth of the set, and so are its demands.
+LONGER = 10
 # Weight of a binary probe against reading one entry of a short list.
 PROBE = 0.05
 
@@ -68,7 +70,17 @@ class ShingleSets:
     def prefix(self) -> np.ndarray:
         """For every shingle, whether it lies in its document's prefix."""
         nth = np.arange(len(self.doc)) - self.start[self.doc]
-        return nth <= (self.size - least_overlap(self.size))[self.doc]
+        return nth <= (self.size - least_overlap(self.size) + self.size // LONGER)[self.doc]
+
+    def promising(self, shared: np.ndarray) -> np.ndarray:
+        """Whether each document shares enough of its prefix to have a partner.
+
+        Of two sets that overlap in ``least_overlap`` shingles or more, the first
+        ``k`` common ones lie in both prefixes if those are longer by ``k - 1``.
+        The smaller set's ``k`` counts.
+        """
+        count = np.bincount(self.doc[shared & self.prefix()], minlength=len(self.size))
+        return count > least_overlap(self.size) // LONGER
 
     def signature(self) -> tuple[np.ndarray, np.ndarray]:
         """Two sums that equal sets share."""
@@ -108,7 +120,7 @@ _SETS = "chunk long, ids binary, sizes binary, shingles binary"
 
 
 def possible_partners(chunks: DataFrame, firsts: DataFrame) -> DataFrame:
-    """The shingle sets of documents whose prefix has a shared shingle.
+    """The shingle sets of documents that share enough of their prefix.
 
     ``firsts`` has the ``chunk`` and ``doc_id`` of one document of each set.
     """
@@ -125,8 +137,7 @@ def possible_partners(chunks: DataFrame, firsts: DataFrame) -> DataFrame:
         for row in left.to_pylist():
             texts = read_chunk(row)
             sets = ShingleSets(texts)
-            shared = sets.prefix() & _isin(sets.shingles >> np.uint64(1), known)
-            kept = (np.bincount(sets.doc[shared], minlength=len(texts.ids)) > 0) & np.isin(texts.ids, ids)
+            kept = sets.promising(_isin(sets.shingles >> np.uint64(1), known)) & np.isin(texts.ids, ids)
             mine = sets.shingles[kept[sets.doc]]
             rows.append({"chunk": row["chunk"], "ids": texts.ids[kept].tobytes(), "sizes": sets.size[kept].tobytes(), "shingles": mine.tobytes()})
         return pa.Table.from_pylist(rows, schema=_schema(_SETS))

@@ -151,7 +151,7 @@ def repeated_windows(
     kinds = {"owner": np.int64, "times": np.int64, "key": np.uint64, "hash": np.uint64}
 
     def send(left: pa.Table, right: pa.Table) -> pa.Table:
-        rows = {"shard": [], "chunk": [], "kind": [], "size": [], "symbols": [], **{c: [] for c in carried}}
+        rows = {"shard": [], "chunk": [], "kind": [], "size": [], "width": [], "symbols": [], **{c: [] for c in carried}}
         for row in left.to_pylist() if right.num_rows else []:
             texts = read_chunk(row)
             seen = units(texts)
@@ -166,20 +166,26 @@ def repeated_windows(
                 rows["chunk"].append(row["chunk"])
                 rows["kind"].append(mine.astype(np.int32).tobytes())
                 rows["size"].append(runs.size[lead].astype(np.int32).tobytes())
-                rows["symbols"].append(seen.symbols[spread(runs.start[lead], runs.size[lead])].tobytes())
+                # Neighbouring runs overlap, which compression undoes.
+                symbols = seen.symbols[spread(runs.start[lead], runs.size[lead])]
+                rows["symbols"].append(pa.compress(symbols.tobytes(), "zstd", asbytes=True))
+                rows["width"].append(symbols.itemsize)
                 for c in carried:
                     rows[c].append((runs.times[mine] if c == "times" else getattr(runs, c)[lead]).astype(kinds[c]).tobytes())
-        types = {"shard": pa.int32(), "chunk": pa.int64()}
-        names = ["shard", "chunk", "kind", "size", "symbols", *carried]
+        types = {"shard": pa.int32(), "chunk": pa.int64(), "width": pa.int32()}
+        names = ["shard", "chunk", "kind", "size", "width", "symbols", *carried]
         return pa.table({c: pa.array(rows[c], types.get(c, pa.binary())) for c in names})
 
     def index(table: pa.Table) -> pa.Table:
         joined = {c: np.frombuffer(b"".join(table[c].to_pylist()), kinds[c]) for c in carried}
         sizes = [np.frombuffer(s, np.int32).astype(np.int64) for s in table["size"].to_pylist()]
         joined["size"] = np.concatenate(sizes)
-        symbols = b"".join(table["symbols"].to_pylist())
-        wide = len(symbols) // int(joined["size"].sum())
-        flags = decide(joined, np.frombuffer(symbols, np.uint64 if wide == 8 else np.uint8))
+        width = table["width"][0].as_py()
+        symbols = b"".join(
+            pa.decompress(part, int(size.sum()) * width, "zstd", asbytes=True)
+            for part, size in zip(table["symbols"].to_pylist(), sizes, strict=True)
+        )
+        flags = decide(joined, np.frombuffer(symbols, np.uint64 if width == 8 else np.uint8))
         ends = np.cumsum([int((s - length + 1).sum()) for s in sizes])
         found = [np.packbits(part).tobytes() for part in np.split(flags, ends[:-1])]
         return pa.table({"chunk": table["chunk"], "kind": table["kind"], "flags": pa.array(found, pa.binary())})
@@ -211,7 +217,7 @@ def repeated_windows(
             tables.append(answer(texts, seen, np.cumsum(covered[:-1]) > 0))
         return pa.concat_tables(tables)
 
-    columns = "shard int, chunk long, kind binary, size binary, symbols binary" + "".join(f", {c} binary" for c in carried)
+    columns = "shard int, chunk long, kind binary, size binary, width int, symbols binary" + "".join(f", {c} binary" for c in carried)
     sent = chunks.groupBy("chunk").cogroup(keys.groupBy("chunk")).applyInArrow(send, columns)
     flags = written(
         sent.groupBy("shard").applyInArrow(index, "chunk long, kind binary, flags binary"), "repeated_windows"
