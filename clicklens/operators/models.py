@@ -49,21 +49,18 @@ SESSION_FEATURES = [
 def session_features(actions: DataFrame) -> DataFrame:
     """One row per session: behaviour features and ``paid`` (0 or 1).
 
-    Features see only click and search rows before the session's first payment,
-    since ``paid`` is the label and orders announce it. A session without such
-    rows has zeros.
+    Features see only the session's click and search rows: ``paid`` is the label,
+    and orders announce it. A session without such rows has zeros.
     """
-    first_payment = F.min(F.when(action_kind() == ACTION_PAY, F.col("action_time")))
-    payments = actions.groupBy("session_id").agg(first_payment.alias("paid_at"))
-    rows = actions.join(payments, "session_id")
-    seen = (is_click() | is_search()) & (F.col("paid_at").isNull() | (F.col("action_time") < F.col("paid_at")))
+    seen = is_click() | is_search()
+    paid = action_kind() == ACTION_PAY
 
     def shown(value: Column, where: Column = F.lit(True)) -> Column:
         return F.when(seen & where, value)
 
     time = shown(F.col("action_time"))
     seconds = F.unix_timestamp(time, "yyyy-MM-dd HH:mm:ss")
-    per_session = rows.groupBy("session_id").agg(
+    per_session = actions.groupBy("session_id").agg(
         F.count(time).alias("n_actions"),
         F.count_if(seen & is_click()).alias("n_clicks"),
         F.count_if(seen & is_search()).alias("n_searches"),
@@ -72,7 +69,7 @@ def session_features(actions: DataFrame) -> DataFrame:
         F.approx_count_distinct(shown(id_or_null("click_product_id"), is_click())).alias("n_products"),
         (F.max(seconds) - F.min(seconds)).alias("duration_s"),
         F.substring(F.min(time), 12, 2).alias("start_hour"),
-        F.max(F.col("paid_at").isNotNull().cast("int")).alias("paid"),
+        F.max(paid.cast("int")).alias("paid"),
     )
     return per_session.select(
         "session_id",

@@ -166,7 +166,7 @@ def test_every_user_gets_new_catalog_products(spark, actions):
     actions = actions.withColumn("user_id", F.col("user_id") + large)
     recs = models.product_co_click_recommendations(actions, products, k=5).cache()
     catalog = products.select("product_id").distinct()
-    clicked = actions.select("user_id", F.col("click_product_id").alias("product_id")).distinct()
+    clicked = models.user_product_clicks(actions).select("user_id", "product_id")
     assert recs.join(catalog, "product_id", "left_anti").isEmpty()
     assert recs.join(clicked, ["user_id", "product_id"], "left_semi").isEmpty()
     left = clicked.join(catalog, "product_id").groupBy("user_id").agg(F.count("*").alias("n"))
