@@ -15,6 +15,7 @@ the ids of recent words are remembered.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache
 
@@ -27,7 +28,7 @@ SPACE = "▁"
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # Words of more characters are searched as a stream.
 SHORT = 64
-REMEMBERED = 500_000
+REMEMBERED = 400_000
 
 
 class PieceModel:
@@ -49,8 +50,8 @@ class PieceModel:
             self.text[i] = piece.replace(SPACE, " ").encode()
         for value, i in self.bytes.items():
             self.text[i] = bytes([value])
-        # All beginnings of pieces, and whether they are pieces themselves.
-        self.begins = {piece[:n]: piece[:n] in self.ids for piece in self.ids for n in range(1, len(piece) + 1)}
+        # The last piece of a word's beginning, which many words share.
+        self.tails: dict[str, str] = {}
         self.borders: dict[str, tuple[list, list]] = {}
         self.follows: dict[tuple[str, str], bool] = {}
         self.words: dict[str, bytes] = {}
@@ -123,23 +124,28 @@ class PieceModel:
 
     def search_word(self, word: str) -> list[str]:
         """The same search where the whole word is at hand and short."""
-        begins, follows, n = self.begins, self.follows, len(word)
-        last: list[str | None] = [""] + [None] * n
-        for start in range(n):
-            before = last[start]
-            for end in range(start + 1, n + 1):
-                piece = word[start:end]
-                whole = begins.get(piece)
-                if whole is None and end > start + 1:
-                    break  # no longer piece begins like this
-                if last[end] is None and (whole or end == start + 1):
-                    allowed = not before or follows.get((before, piece))
-                    if allowed or (allowed is None and self.may_follow(piece, before)):
-                        last[end] = piece
+        ids, follows, tails, longest = self.ids, self.follows, self.tails, self.longest
+        last = [""]
+        for end in range(1, len(word) + 1):
+            begin = word[:end]
+            piece = tails.get(begin)
+            if piece is None:
+                # One piece at most may end here, so the likely short ones are tried first.
+                for start in range(end - 1, max(0, end - longest) - 1, -1):
+                    piece = word[start:end]
+                    if piece in ids or start == end - 1:
+                        before = last[start]
+                        allowed = not before or follows.get((before, piece))
+                        if allowed or (allowed is None and self.may_follow(piece, before)):
+                            break
+                if len(tails) >= REMEMBERED:
+                    tails.clear()
+                tails[begin] = piece
+            last.append(piece)
         return self._path(last, 0, len(word))
 
     @staticmethod
-    def _path(last: dict[int, str] | list[str | None], start: int, end: int) -> list[str]:
+    def _path(last: dict[int, str] | list[str], start: int, end: int) -> list[str]:
         pieces = []
         while end > start:
             pieces.append(last[end])
@@ -149,13 +155,16 @@ class PieceModel:
     def word_ids(self, word: str) -> bytes:
         found = self.words.get(word)
         if found is None:
-            ids: list[int] = []
+            ids = array("i")
             for piece in self.search_word(word) if len(word) <= SHORT else self.search(word):
                 known = self.ids.get(piece)
-                ids += [known] if known is not None else [self.bytes[b] for b in piece.encode("utf-8", "replace")]
+                if known is not None:
+                    ids.append(known)
+                else:
+                    ids.extend(self.bytes[b] for b in piece.encode("utf-8", "replace"))
             if len(self.words) >= REMEMBERED:
                 self.words.clear()
-            found = self.words[word] = np.array(ids, "<i4").tobytes()
+            found = self.words[word] = ids.tobytes()
         return found
 
     def encode(self, text: str) -> np.ndarray:
