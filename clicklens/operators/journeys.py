@@ -92,7 +92,7 @@ def products_ordered_together(actions: DataFrame) -> DataFrame:
     orders = actions.where(~is_click() & has_text("order_category_ids") & has_text("order_product_ids")).select(
         items.alias("items")
     ).where(F.size("items") > 0)
-    total = orders.agg(F.count(F.lit(1)).alias("total"))
+    total = orders.agg(F.count(F.lit(1))).scalar()
     single = orders.select(F.explode("items").alias("product")).groupBy("product").agg(F.count(F.lit(1)).alias("n"))
     later = F.transform("items", lambda a, i: F.struct(a.alias("a"), F.slice("items", i + 2, F.size("items")).alias("rest")))
     pairs = (
@@ -101,14 +101,12 @@ def products_ordered_together(actions: DataFrame) -> DataFrame:
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("orders"))
     )
-    # The total is one row.
     return (
         pairs.join(single.select(F.col("product").alias("product_a"), F.col("n").alias("orders_a")), "product_a")
         .join(single.select(F.col("product").alias("product_b"), F.col("n").alias("orders_b")), "product_b")
-        .crossJoin(F.broadcast(total))
         .select(
             "product_a", "product_b", "orders", "orders_a", "orders_b",
-            (F.col("orders").cast("double") * F.col("total") / (F.col("orders_a") * F.col("orders_b"))).alias("lift"),
+            (F.col("orders").cast("double") * total / (F.col("orders_a") * F.col("orders_b"))).alias("lift"),
         )
     )
 
