@@ -1,65 +1 @@
-"""Readers and writers: tables, the raw log, report sinks."""
-
-from clicklens.sources.action_log import (
-    BAD_NUMBER,
-    TOO_FEW_FIELDS,
-    judge_lines,
-    malformed_lines,
-    parse_lines,
-    parse_lines_strict,
-    read_log_text,
-    to_log_lines,
-)
-from clicklens.sources.sinks import (
-    read_json,
-    read_log_folder,
-    read_stored_table,
-    register_parquet_table,
-    scan_catalog_table,
-    write_json,
-    write_log_text,
-    write_parquet,
-    write_table,
-)
-from clicklens.sources.tables import (
-    ACTION_COLUMNS,
-    ACTION_SCHEMA,
-    CITY_SCHEMA,
-    PRODUCT_SCHEMA,
-    read_action_log,
-    read_actions,
-    read_cities,
-    read_products,
-    read_table,
-    table_path,
-)
-
-__all__ = [
-    "ACTION_COLUMNS",
-    "ACTION_SCHEMA",
-    "BAD_NUMBER",
-    "CITY_SCHEMA",
-    "PRODUCT_SCHEMA",
-    "TOO_FEW_FIELDS",
-    "judge_lines",
-    "malformed_lines",
-    "parse_lines",
-    "parse_lines_strict",
-    "read_action_log",
-    "read_actions",
-    "read_cities",
-    "read_json",
-    "read_log_folder",
-    "read_log_text",
-    "read_products",
-    "read_stored_table",
-    "read_table",
-    "register_parquet_table",
-    "scan_catalog_table",
-    "table_path",
-    "to_log_lines",
-    "write_json",
-    "write_log_text",
-    "write_parquet",
-    "write_table",
-]
+"""Reading the log and the tables, and writing results."""
