@@ -25,12 +25,15 @@ GRAM = 10
 
 def repeated_in_shard(runs: dict[str, np.ndarray], words: np.ndarray, length: int) -> np.ndarray:
     """For every window of a shard's runs, whether its words occur twice."""
-    sizes, begins = runs["size"], np.cumsum(runs["size"]) - runs["size"]
+    # Equal windows of crowded anchors have equal hashes; they come without words and need no search.
+    sizes, crowded = runs["size"], (runs["key"] & np.uint64(1)).astype(bool)
+    held = np.where(crowded, 0, sizes)
+    begins = np.cumsum(held) - held
     _, lead, kind = np.unique(runs["hash"], return_index=True, return_inverse=True)
     times = np.bincount(kind, weights=runs["times"]).astype(np.int64)
     # Only runs around one anchor can share a window, so a run alone at its anchor needs no search.
     _, anchor, alike = np.unique(runs["key"][lead], return_inverse=True, return_counts=True)
-    contested = lead[alike[anchor] > 1]
+    contested = lead[(alike[anchor] > 1) & ~crowded[lead]]
     flags = np.repeat(times[kind] > 1, sizes - length + 1)
     single = contested[times[kind[contested]] == 1]
     if not len(single):

@@ -10,8 +10,11 @@ share theirs, so a text has one anchor per run of windows.
    an exact index decides which windows are repeated.
 3. The answers return to the texts.
 
-Within a chunk of documents, equal runs are sent once, so a passage that a third
-of all documents share loads a shard by the number of chunks, not of documents.
+Within a chunk of documents, equal runs are sent once. A run at the edge of a shared
+passage also has its document's own neighbouring text, so an anchor in a passage
+that many documents share has about as many different runs as documents. The runs
+of such a crowded anchor are divided into single windows, each of which goes to the
+shard of its own hash: equal windows still meet, and the others spread over all shards.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ from clicklens.llm.storage import shuffle_partitions, written
 from clicklens.llm.units import Bytes, RangeHash, Texts, Words, mix, read_chunk, spread
 
 Units = Bytes | Words
+# Runs at one anchor, over all documents, that one shard takes as they are.
+CROWDED = 3000
 
 
 def anchor_runs(units: Units, length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -60,7 +65,8 @@ def shard_of_key(keys: np.ndarray, shards: int) -> np.ndarray:
 def repeated_keys(chunks: DataFrame, keys_of: Callable[[Texts], np.ndarray]) -> DataFrame:
     """The keys that occur twice or more anywhere, for each chunk that has them.
 
-    ``keys_of`` gives a chunk's 64-bit keys; the last bit is not compared.
+    ``keys_of`` gives a chunk's 64-bit keys; the last bit is not compared. In the
+    result it tells whether the key occurs more than ``CROWDED`` times.
     """
     shards = 2 * shuffle_partitions(chunks)
 
@@ -68,7 +74,9 @@ def repeated_keys(chunks: DataFrame, keys_of: Callable[[Texts], np.ndarray]) ->
         for batch in batches:
             for row in batch.to_pylist():
                 keys, times = np.unique(keys_of(read_chunk(row)) >> np.uint64(1), return_counts=True)
-                keys = (keys << np.uint64(1)) | (times > 1)  # the last bit: repeated within the chunk
+                many = times > 1
+                keys = (keys << np.uint64(1)) | many  # the last bit: repeated within the chunk
+                times, before = times[many].astype(np.int32), np.concatenate([[0], np.cumsum(many)])
                 shard = shard_of_key(keys, shards).astype(np.int64)
                 ends = np.searchsorted(shard, np.arange(shards + 1))
                 full = np.flatnonzero(np.diff(ends))
@@ -77,46 +85,52 @@ def repeated_keys(chunks: DataFrame, keys_of: Callable[[Texts], np.ndarray]) ->
                         "shard": pa.array(full, pa.int32()),
                         "chunk": pa.array([row["chunk"]] * len(full), pa.int64()),
                         "keys": pa.array([keys[ends[i]:ends[i + 1]].tobytes() for i in full], pa.binary()),
+                        "times": pa.array([times[before[ends[i]]:before[ends[i + 1]]].tobytes() for i in full], pa.binary()),
                     }
                 )
 
     def meet(table: pa.Table) -> pa.Table:
         parts = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
         keys = np.concatenate(parts)
+        times = np.ones(len(keys), np.int64)
+        times[(keys & np.uint64(1)).astype(bool)] = np.frombuffer(b"".join(table["times"].to_pylist()), np.int32)
         order = np.argsort(keys)
-        ordered = keys[order]
-        same = (ordered[1:] >> np.uint64(1)) == (ordered[:-1] >> np.uint64(1))
-        twice = (ordered & np.uint64(1)).astype(bool)
-        twice[1:] |= same
-        twice[:-1] |= same
-        found = np.zeros(len(keys), bool)
-        found[order] = twice
+        ordered = keys[order] >> np.uint64(1)
+        new = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+        times[order] = np.repeat(np.add.reduceat(times[order], new), np.diff(np.append(new, len(keys))))
+        keys = (keys & ~np.uint64(1)) | (times > CROWDED)
         at, chunks, kept = 0, [], []
         for chunk, part in zip(table["chunk"].to_pylist(), parts, strict=True):
-            mine = part[found[at:at + len(part)]]
+            mine = keys[at:at + len(part)][times[at:at + len(part)] > 1]
             at += len(part)
             if len(mine):
                 chunks.append(chunk)
                 kept.append(mine.tobytes())
         return pa.table({"chunk": pa.array(chunks, pa.int64()), "keys": pa.array(kept, pa.binary())})
 
-    sent = chunks.mapInArrow(send, "shard int, chunk long, keys binary")
+    sent = chunks.mapInArrow(send, "shard int, chunk long, keys binary, times binary")
     return sent.groupBy("shard").applyInArrow(meet, "chunk long, keys binary")
 
 
 class Runs:
     """A chunk's runs of windows at repeated anchors, equal runs grouped.
 
+    At a crowded anchor each window is a run of its own, and the last bit of its
+    ``key`` is set.
     ``kind`` numbers the different runs; ``lead`` has the run that stands for
     each kind, from the document with the smallest id.
     """
 
     def __init__(self, texts: Texts, units: Units, length: int, gram: int, keys: list[bytes]):
         start, count, anchor, key = anchor_runs(units, length, gram)
-        known = np.sort(np.concatenate([np.frombuffer(k, np.uint64) for k in keys])) >> np.uint64(1)
-        at = np.minimum(np.searchsorted(known, key >> np.uint64(1)), len(known) - 1)
-        kept = known[at] == key >> np.uint64(1)
-        self.start, self.count, self.anchor, self.key = start[kept], count[kept], anchor[kept], key[kept]
+        known = np.sort(np.concatenate([np.frombuffer(k, np.uint64) for k in keys]))
+        at = np.minimum(np.searchsorted(known >> np.uint64(1), key >> np.uint64(1)), len(known) - 1)
+        kept = known[at] >> np.uint64(1) == key >> np.uint64(1)
+        start, count, anchor, key = start[kept], count[kept], anchor[kept], known[at[kept]]
+        crowded = (key & np.uint64(1)).astype(bool)
+        parts = np.where(crowded, count, 1)
+        self.start, self.count = spread(start, parts), np.repeat(np.where(crowded, 1, count), parts)
+        self.anchor, self.key, self.crowded = (np.repeat(x, parts) for x in (anchor, key, crowded))
         self.size = self.count + length - 1
         self.owner = texts.ids[np.searchsorted(units.first + units.count, self.start, "right")]
         self.hash = RangeHash(units.symbols).of(self.start, self.start + self.size)
@@ -142,7 +156,9 @@ def repeated_windows(
     """Decide about every window of every document and build an answer per chunk.
 
     ``decide`` gets a shard's runs (``size`` and the ``carried`` fields) and
-    their symbols; it returns a flag per window. ``answer`` gets a chunk's texts
+    their symbols; it returns a flag per window. Where hashes are carried, those of
+    single windows at crowded anchors say all, and their symbols are left out.
+    ``answer`` gets a chunk's texts
     and the flag of each symbol that a flagged window covers.
     """
     shards = 2 * shuffle_partitions(chunks)
@@ -151,12 +167,13 @@ def repeated_windows(
     kinds = {"owner": np.int64, "times": np.int64, "key": np.uint64, "hash": np.uint64}
 
     def send(left: pa.Table, right: pa.Table) -> pa.Table:
-        rows = {"shard": [], "chunk": [], "kind": [], "size": [], "width": [], "symbols": [], **{c: [] for c in carried}}
+        rows = {"shard": [], "chunk": [], "kind": [], "size": [], "width": [], "length": [], "symbols": [], **{c: [] for c in carried}}
         for row in left.to_pylist() if right.num_rows else []:
             texts = read_chunk(row)
             seen = units(texts)
             runs = Runs(texts, seen, length, gram, right["keys"].to_pylist())
-            shard = deal(seen, runs)
+            own = shard_of_key(runs.hash[runs.lead], shards).astype(np.int64)
+            shard = np.where(runs.crowded[runs.lead], own, deal(seen, runs))
             order = np.argsort(shard, kind="stable")
             ends = np.flatnonzero(np.diff(shard[order], append=-1)) + 1
             for a, b in zip([0, *ends], ends, strict=False):
@@ -167,13 +184,15 @@ def repeated_windows(
                 rows["kind"].append(mine.astype(np.int32).tobytes())
                 rows["size"].append(runs.size[lead].astype(np.int32).tobytes())
                 # Neighbouring runs overlap, which compression undoes.
-                symbols = seen.symbols[spread(runs.start[lead], runs.size[lead])]
+                held = lead[~runs.crowded[lead]] if "hash" in carried else lead
+                symbols = seen.symbols[spread(runs.start[held], runs.size[held])]
                 rows["symbols"].append(pa.compress(symbols.tobytes(), "zstd", asbytes=True))
                 rows["width"].append(symbols.itemsize)
+                rows["length"].append(symbols.nbytes)
                 for c in carried:
                     rows[c].append((runs.times[mine] if c == "times" else getattr(runs, c)[lead]).astype(kinds[c]).tobytes())
-        types = {"shard": pa.int32(), "chunk": pa.int64(), "width": pa.int32()}
-        names = ["shard", "chunk", "kind", "size", "width", "symbols", *carried]
+        types = {"shard": pa.int32(), "chunk": pa.int64(), "width": pa.int32(), "length": pa.int64()}
+        names = ["shard", "chunk", "kind", "size", "width", "length", "symbols", *carried]
         return pa.table({c: pa.array(rows[c], types.get(c, pa.binary())) for c in names})
 
     def index(table: pa.Table) -> pa.Table:
@@ -182,8 +201,9 @@ def repeated_windows(
         joined["size"] = np.concatenate(sizes)
         width = table["width"][0].as_py()
         symbols = b"".join(
-            pa.decompress(part, int(size.sum()) * width, "zstd", asbytes=True)
-            for part, size in zip(table["symbols"].to_pylist(), sizes, strict=True)
+            pa.decompress(part, size, "zstd", asbytes=True)
+            for part, size in zip(table["symbols"].to_pylist(), table["length"].to_pylist(), strict=True)
+            if size
         )
         flags = decide(joined, np.frombuffer(symbols, np.uint64 if width == 8 else np.uint8))
         ends = np.cumsum([int((s - length + 1).sum()) for s in sizes])
@@ -217,7 +237,7 @@ def repeated_windows(
             tables.append(answer(texts, seen, np.cumsum(covered[:-1]) > 0))
         return pa.concat_tables(tables)
 
-    columns = "shard int, chunk long, kind binary, size binary, width int, symbols binary" + "".join(f", {c} binary" for c in carried)
+    columns = "shard int, chunk long, kind binary, size binary, width int, length long, symbols binary" + "".join(f", {c} binary" for c in carried)
     sent = chunks.groupBy("chunk").cogroup(keys.groupBy("chunk")).applyInArrow(send, columns)
     flags = written(
         sent.groupBy("shard").applyInArrow(index, "chunk long, kind binary, flags binary"), "repeated_windows"

@@ -6,11 +6,12 @@ import collections
 import hashlib
 import random
 import re
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
-from clicklens.llm import jaccard_join, passage_dedup, quality_votes, suffix_dedup
+from clicklens.llm import jaccard_join, passage_dedup, quality_votes, repeats, suffix_dedup
 
 SCHEMA = "doc_id long, text string, lang string, shard int, kept_text string"
 WORDS = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -57,16 +58,23 @@ def removed_runs(size: int, starts: list[int], length: int) -> list[bool]:
     return gone
 
 
-def test_repeated_strings_of_earlier_documents_go(docs, empty):
+@pytest.fixture(scope="module")
+def crowd() -> dict[int, str]:
+    """Texts that share a passage, each with words of its own around it."""
+    passage = " ".join(f"p{j * j}" for j in range(60))
+    return {i: " ".join([*(f"{i}a{j}" for j in range(20)), passage, *(f"{j}b{i}" for j in range(20))]) for i in range(4000)}
+
+
+def check_strings(docs, texts):
     length, first = 50, {}
-    for i in sorted(TEXTS):
-        text = raw(TEXTS[i])
+    for i in sorted(texts):
+        text = raw(texts[i])
         for p in range(len(text) - length + 1):
             first.setdefault(text[p:p + length], i)
     rows = suffix_dedup.remove_repeats(docs, length, with_text=True).collect()
-    assert len(rows) == len(TEXTS)
+    assert len(rows) == len(texts)
     for row in rows:
-        text = raw(TEXTS[row.doc_id])
+        text = raw(texts[row.doc_id])
         starts = [p for p in range(len(text) - length + 1) if first[text[p:p + length]] < row.doc_id]
         gone = removed_runs(len(text), starts, length)
         kept = bytes(b for b, g in zip(text, gone, strict=True) if not g)
@@ -74,24 +82,65 @@ def test_repeated_strings_of_earlier_documents_go(docs, empty):
         assert (row.n_bytes, row.n_removed, row.n_spans) == (len(text), sum(gone), spans)
         assert row.kept_sha256 == hashlib.sha256(kept).hexdigest()
         assert len(row.kept_text.encode()) >= len(kept)
+
+
+def test_repeated_strings_of_earlier_documents_go(docs, empty):
+    check_strings(docs, TEXTS)
     assert suffix_dedup.remove_repeats(empty).count() == 0
 
 
-def test_repeated_passages_go_everywhere(docs, empty):
+def check_passages(docs, texts):
     length = 35
-    words = {i: WORDS.findall(raw(t)) for i, t in TEXTS.items()}
+    words = {i: WORDS.findall(raw(t)) for i, t in texts.items()}
     times = collections.Counter(tuple(w[p:p + length]) for w in words.values() for p in range(len(w) - length + 1))
     rows = passage_dedup.remove_passages(docs, length).collect()
-    assert len(rows) == len(TEXTS)
+    assert len(rows) == len(texts)
     for row in rows:
         own = words[row.doc_id]
         gone = removed_runs(len(own), [p for p in range(len(own) - length + 1) if times[tuple(own[p:p + length])] > 1], length)
         kept = b" ".join(w for w, g in zip(own, gone, strict=True) if not g)
         assert (row.n_words, row.n_removed) == (len(own), sum(gone)), row.doc_id
         assert row.kept_sha256 == hashlib.sha256(kept).hexdigest()
+
+
+def test_repeated_passages_go_everywhere(docs, empty):
+    check_passages(docs, TEXTS)
     assert passage_dedup.remove_passages(empty).count() == 0
 
 
+def test_a_passage_of_very_many_documents_goes(spark, crowd):
+    docs = spark.createDataFrame(list(crowd.items()), "doc_id long, text string").repartition(4)
+    check_strings(docs, crowd)
+    check_passages(docs, crowd)
+
+
+@pytest.mark.parametrize("job", ["passages", "strings"])
+def test_a_common_passage_spreads_over_all_shards(spark, crowd, tmp_path, monkeypatch, job):
+    """Each shard notes how many windows it has."""
+    folder = str(tmp_path)
+
+    def noting(*args):
+        length, decide = args[2], args[4]
+
+        def note(runs, symbols):
+            windows = int((runs["size"] - length + 1).sum())
+            with open(f"{folder}/{uuid.uuid4()}", "w") as file:
+                file.write(str(windows))
+            return decide(runs, symbols)
+
+        return repeats.repeated_windows(*args[:4], note, *args[5:])
+
+    module, run = {
+        "passages": (passage_dedup, passage_dedup.remove_passages), "strings": (suffix_dedup, suffix_dedup.remove_repeats)
+    }[job]
+    monkeypatch.setattr(module, "repeated_windows", noting)
+    docs = spark.createDataFrame(list(crowd.items()), "doc_id long, text string").repartition(4)
+    shards = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert run(docs).count() == len(crowd)
+    windows = [int(file.read_text()) for file in tmp_path.iterdir()]
+    assert max(windows) < 2 * sum(windows) / shards
+
+
 def test_similar_documents_share_a_group(docs, empty):
     lower = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
     sets = {}
