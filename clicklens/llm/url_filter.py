@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,9 +23,10 @@ from clicklens.llm.storage import written
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Words that mark a site as unwanted.
 SEED_WORDS = ("spam", "casino", "pills", "adult", "bets", "ads", "porn", "viagra", "poker", "gambling")
-# Words of the dictionary, by frequency; longer strings count as unknown words.
-DICTIONARY_SIZE = 100_000
+# Longer strings count as unknown words.
 LONGEST_WORD = 24
+# Urls that are divided together, as a power of two.
+GROUP_BITS = 13
 
 
 def url_host(url: Column) -> Column:
@@ -87,25 +88,46 @@ def word_counts(pages: DataFrame, url_column: str, html_column: str) -> DataFram
 
 
 def segment_urls(urls: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add ``words``, the words of host and path, to rows with ``host`` and ``path``."""
-    top = counts.orderBy(F.desc("count"), "word").limit(DICTIONARY_SIZE).collect()
-    total = math.log(sum(r["count"] for r in top) + 1)
-    costs = urls.sparkSession.sparkContext.broadcast({r["word"]: total - math.log(r["count"]) for r in top})
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = costs.value
-        divide = lru_cache(maxsize=200_000)(lambda name: split_words(name, known, total))
+    """Add ``words``, the words of host and path, to rows with ``host`` and ``path``.
+
+    Urls are taken in groups of some thousands. Each group asks for the counts of all
+    strings inside its names, so every word of the table counts, however rare, and no
+    task holds more of the dictionary than its own urls need.
+    """
+    columns, counts = urls.columns, written(counts, "word_counts")
+    total = math.log((counts.agg(F.sum("count")).first()[0] or 0) + 1)
+    parts = F.concat(F.split("host", "[.-]"), F.filter(F.split(F.lower("path"), "[./_-]"), lambda p: p.rlike(r"^\p{L}+$")))
+    group = F.shiftright(F.monotonically_increasing_id(), GROUP_BITS)
+    grouped = written(urls.withColumn("parts", parts).withColumn("group", group), "url_parts")
+
+    def inside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for host, path in zip(batch["host"].to_pylist(), batch["path"].to_pylist(), strict=True):
-                words = [w for part in host.replace("-", ".").split(".") if part for w in divide(part)]
-                for part in path.lower().replace(".", "/").replace("-", "/").replace("_", "/").split("/"):
-                    if part.isalpha():
-                        words += divide(part)
-                found.append(words)
-            yield batch.append_column("words", pa.array(found, pa.list_(pa.string())))
-
-    return urls.mapInArrow(split, f"{_ddl(urls)}, words array<string>")
+            names: dict[int, set[str]] = {}
+            for group, parts in zip(batch["group"].to_pylist(), batch["parts"].to_pylist(), strict=True):
+                names.setdefault(group, set()).update(parts)
+            for group, parts in names.items():
+                found: set[str] = set()
+                for name in parts:
+                    for start in range(len(name)):
+                        found.update(name[start:end] for end in range(start + 1, min(start + LONGEST_WORD, len(name)) + 1))
+                        if len(found) > 100_000:
+                            yield _asked(group, found)
+                            found = set()
+                yield _asked(group, found)
+
+    def split(left: pa.Table, right: pa.Table) -> pa.Table:
+        known = {w: total - math.log(n) for w, n in zip(right["word"].to_pylist(), right["count"].to_pylist(), strict=True)}
+        divide = cache(lambda name: split_words(name, known, total))
+        found = [[w for part in parts for w in divide(part)] for parts in left["parts"].to_pylist()]
+        return left.select(columns).append_column("words", pa.array(found, pa.list_(pa.string())))
+
+    asked = grouped.select("group", "parts").mapInArrow(inside, "group long, word string")
+    known = asked.join(counts, "word").select("group", "word", "count")
+    return grouped.groupBy("group").cogroup(known.groupBy("group")).applyInArrow(split, f"{_ddl(urls)}, words array<string>")
+
+
+def _asked(group: int, words: set[str]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([group] * len(words), pa.int64()), pa.array(list(words), pa.string())], ["group", "word"])
 
 
 def _ddl(df: DataFrame) -> str:

@@ -114,6 +114,13 @@ def test_urls_are_divided_and_judged(spark):
     assert url_filter.split_words("cheappills", costs, 10.0) == ["cheap", "pills"]
 
 
+def test_rare_words_of_a_large_table_divide_hosts(spark):
+    many = spark.range(120_000).select(F.concat(F.lit("word"), "id").alias("word"), F.lit(5).cast("long").alias("count"))
+    counts = many.union(spark.createDataFrame([("quill", 1), ("ember", 1)], "word string, count long"))
+    urls = spark.createDataFrame([(1, "quillember.net", "/ember/")], "page_id long, host string, path string")
+    assert url_filter.segment_urls(urls, counts).first().words == ["quill", "ember", "net", "ember"]
+
+
 def test_nearest_vectors_match_brute_force(spark):
     numbers = np.random.default_rng(4).integers(-9, 9, (400, 6)).astype(float)
     numbers[100:250] = numbers[0]  # one vector has many copies
