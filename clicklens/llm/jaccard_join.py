@@ -99,8 +99,8 @@ def set_signatures(chunks: DataFrame) -> DataFrame:
             for row in batch.to_pylist():
                 texts = read_chunk(row)
                 sets = ShingleSets(texts)
-                found = [np.full(len(texts.ids), row["chunk"]), texts.ids, sets.size, *sets.signature()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in found], ["chunk", "doc_id", "n_shingles", "s1", "s2"])
+                chunk, *found = (pa.array(c, pa.int64()) for c in (np.full(len(texts.ids), row["chunk"]), sets.size, *sets.signature()))
+                yield pa.RecordBatch.from_arrays([chunk, texts.id_column(), *found], ["chunk", "doc_id", "n_shingles", "s1", "s2"])
 
     return chunks.mapInArrow(sign, "chunk long, doc_id long, n_shingles long, s1 long, s2 long")
 
@@ -137,7 +137,7 @@ def possible_partners(chunks: DataFrame, firsts: DataFrame) -> DataFrame:
         for row in left.to_pylist():
             texts = read_chunk(row)
             sets = ShingleSets(texts)
-            kept = sets.promising(_isin(sets.shingles >> np.uint64(1), known)) & np.isin(texts.ids, ids)
+            kept = sets.promising(_isin(sets.shingles >> np.uint64(1), known)) & texts.known & np.isin(texts.ids, ids)
             mine = sets.shingles[kept[sets.doc]]
             rows.append({"chunk": row["chunk"], "ids": texts.ids[kept].tobytes(), "sizes": sets.size[kept].tobytes(), "shingles": mine.tobytes()})
         return pa.Table.from_pylist(rows, schema=_schema(_SETS))
@@ -303,12 +303,13 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     Words are compared with A-Z in lower case. Documents are linked if their
     sets of five-word shingles have a Jaccard similarity of 0.8 or more, and
     ``component_id`` is the smallest id that links lead to. Texts without words
-    are linked with nothing.
+    are linked with nothing, nor are documents with a NULL id, whose
+    ``component_id`` is NULL.
     """
     chunks = written(chunk_texts(docs, id_column, text_column), "text_chunks")
     signed = written(set_signatures(chunks), "set_signatures")
     alike = ["n_shingles", "s1", "s2"]
-    firsts = signed.where("n_shingles > 0").groupBy(*alike).agg(
+    firsts = signed.where("n_shingles > 0 and doc_id is not null").groupBy(*alike).agg(
         F.min("doc_id").alias("first"), F.min_by("chunk", "doc_id").alias("chunk")
     )
     firsts = written(firsts, "different_sets")
@@ -318,5 +319,5 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     groups = connected_components(links).select(F.col("node").alias("first"), "component")
     of = firsts.join(groups, "first", "left").select(*alike, F.coalesce("component", "first").alias("component_id"))
     return signed.join(of, alike, "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
     )

@@ -62,7 +62,7 @@ def _kept(texts: Texts, words: Words, removed: np.ndarray, with_text: bool) -> p
     edges = np.searchsorted(at, np.append(texts.starts, len(data)))
     gone = np.concatenate([[0], np.cumsum(removed)])
     rows = []
-    for i, doc in enumerate(texts.ids.tolist()):
+    for i, doc in enumerate(texts.id_column().to_pylist()):
         first, n = int(words.first[i]), int(words.count[i])
         kept = left[edges[i]:max(edges[i + 1] - 1, edges[i])].tobytes()
         rows.append((doc, n, int(gone[first + n] - gone[first]), hashlib.sha256(kept).hexdigest(), *[kept.decode()] * with_text))
@@ -78,7 +78,7 @@ def remove_passages(
 
     "Elsewhere" is any other start, in the same document or another one, so no
     copy stays. Windows are judged on the input. One row per document, also
-    where ids repeat: ``doc_id, n_words, n_removed, kept_sha256`` and, if asked
+    where ids repeat or are NULL: ``doc_id, n_words, n_removed, kept_sha256`` and, if asked
     for, ``kept_text``. NULL texts have no words.
     """
     if length <= GRAM:

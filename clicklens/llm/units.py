@@ -54,17 +54,27 @@ class RangeHash:
 
 
 class Texts:
-    """Documents of one chunk; a space stands after each text in ``data``."""
+    """Documents of one chunk; a space stands after each text in ``data``.
 
-    def __init__(self, ids: np.ndarray, sizes: np.ndarray, data: np.ndarray):
-        self.ids, self.sizes, self.data = ids, sizes, data
+    ``known`` tells which ids are not NULL. In ``ids`` a NULL is the largest integer,
+    so that such documents come after all others.
+    """
+
+    def __init__(self, ids: np.ndarray, known: np.ndarray, sizes: np.ndarray, data: np.ndarray):
+        self.ids, self.known, self.sizes, self.data = ids, known, sizes, data
         self.starts = np.cumsum(sizes + 1) - sizes - 1
 
     @classmethod
     def of(cls, ids: pa.Array, texts: pa.Array) -> Texts:
         raw = [b"" if t is None else t for t in texts.cast(pa.binary()).to_pylist()]
         data = b" ".join([*raw, b""]) if raw else b""
-        return cls(ids.to_numpy(zero_copy_only=False), np.array([len(t) for t in raw], np.int64), np.frombuffer(data, np.uint8))
+        known = ids.is_valid().to_numpy(zero_copy_only=False)
+        numbers = ids.fill_null(np.iinfo(np.int64).max).to_numpy(zero_copy_only=False)
+        return cls(numbers, known, np.array([len(t) for t in raw], np.int64), np.frombuffer(data, np.uint8))
+
+    def id_column(self) -> pa.Array:
+        """The ids as they were given, with NULLs."""
+        return pa.array(self.ids, pa.int64(), mask=~self.known)
 
 
 class Bytes:
@@ -120,7 +130,7 @@ def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def chunk_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Gather documents into rows of about a megabyte: ``chunk, ids, sizes, data``.
+    """Gather documents into rows of about a megabyte: ``chunk, ids, known, sizes, data``.
 
     A text is never divided, so one of many megabytes has a chunk to itself.
     NULL texts are empty.
@@ -135,13 +145,14 @@ def chunk_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
             ends = [*np.flatnonzero(np.diff(group)) + 1, len(group)]
             for a, b in zip([0, *ends], ends, strict=False):
                 texts = Texts.of(batch["doc_id"].slice(a, b - a), batch["text"].slice(a, b - a))
-                row = [uuid.uuid4().int >> 65, texts.ids.tobytes(), texts.sizes.tobytes(), texts.data.tobytes()]
-                yield pa.RecordBatch.from_pydict(dict(zip(("chunk", "ids", "sizes", "data"), ([v] for v in row), strict=True)))
+                parts = {name: [getattr(texts, name).tobytes()] for name in ("ids", "known", "sizes", "data")}
+                yield pa.RecordBatch.from_pydict({"chunk": [uuid.uuid4().int >> 65], **parts})
 
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(gather, "chunk long, ids binary, sizes binary, data binary")
+    return rows.mapInArrow(gather, "chunk long, ids binary, known binary, sizes binary, data binary")
 
 
 def read_chunk(row: dict) -> Texts:
     """The documents of a row of :func:`chunk_texts`."""
-    return Texts(np.frombuffer(row["ids"], np.int64), np.frombuffer(row["sizes"], np.int64), np.frombuffer(row["data"], np.uint8))
+    kinds = {"ids": np.int64, "known": bool, "sizes": np.int64, "data": np.uint8}
+    return Texts(*(np.frombuffer(row[name], kind) for name, kind in kinds.items()))

@@ -158,6 +158,18 @@ def test_similar_documents_share_a_group(docs, empty):
     assert jaccard_join.similar_documents(empty).count() == 0
 
 
+def test_a_missing_id_leaves_the_other_ids_alone(spark):
+    shared = " ".join(f"s{i * i}" for i in range(60))
+    rows = [(None, shared), (7, shared), (8, "a text of its own"), (9, shared)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    strings = {r.doc_id: r.n_removed for r in suffix_dedup.remove_repeats(docs).collect()}
+    assert strings == {None: len(shared), 7: 0, 8: 0, 9: len(shared)}
+    passages = {r.doc_id: r.n_removed for r in passage_dedup.remove_passages(docs).collect()}
+    assert passages == {None: 60, 7: 60, 8: 0, 9: 60}
+    groups = {r.doc_id: r.component_id for r in jaccard_join.similar_documents(docs).collect()}
+    assert groups == {None: None, 7: 7, 8: 8, 9: 7}
+
+
 def test_quality_counts_match_plain_python(docs, empty):
     for row in quality_votes.score_quality(docs).collect():
         text = TEXTS[row.doc_id] or ""
