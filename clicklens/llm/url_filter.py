@@ -96,7 +96,7 @@ def segment_urls(urls: DataFrame, counts: DataFrame) -> DataFrame:
     """
     columns, counts = urls.columns, written(counts, "word_counts")
     total = math.log((counts.agg(F.sum("count")).first()[0] or 0) + 1)
-    parts = F.concat(F.split("host", "[.-]"), F.filter(F.split(F.lower("path"), "[./_-]"), lambda p: p.rlike(r"^\p{L}+$")))
+    parts = F.concat(F.split("host", "[.-]"), F.split(F.lower("path"), r"[^\p{L}]+"))
     group = F.shiftright(F.monotonically_increasing_id(), GROUP_BITS)
     grouped = written(urls.withColumn("parts", parts).withColumn("group", group), "url_parts")
 

@@ -121,6 +121,12 @@ def test_rare_words_of_a_large_table_divide_hosts(spark):
     assert url_filter.segment_urls(urls, counts).first().words == ["quill", "ember", "net", "ember"]
 
 
+def test_words_beside_digits_and_signs_of_a_path_are_found(spark):
+    counts = spark.createDataFrame([("casino", 5), ("poker", 5), ("tips", 5), ("pills", 5)], "word string, count long")
+    urls = spark.createDataFrame([(1, "a.net", "/casino24/poker+tips/20%20pills")], "page_id long, host string, path string")
+    assert url_filter.segment_urls(urls, counts).first().words == ["a", "net", "casino", "poker", "tips", "pills"]
+
+
 def test_nearest_vectors_match_brute_force(spark):
     numbers = np.random.default_rng(4).integers(-9, 9, (400, 6)).astype(float)
     numbers[100:250] = numbers[0]  # one vector has many copies
