@@ -11,11 +11,14 @@ import numpy as np
 # letters, digits and other characters with the space before them, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Stands for one id wherever a text has it; the vocabulary file does not list it.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+
 
 class Encoder:
     """Encodes texts with a ``.tiktoken`` vocabulary: a base64 token and its id per line.
 
-    The text of a special token is ordinary text.
+    A special token in a text becomes its single id.
     """
 
     def __init__(self, path: str):
@@ -23,10 +26,10 @@ class Encoder:
 
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
     def encode(self, text: str) -> np.ndarray:
-        return np.array(self.encoding.encode_ordinary(text), "<u4")
+        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4")
 
 
 @cache

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from clicklens.llm import nearest, packing, toxicity, url_filter, warc
 from clicklens.llm.sentencepieces import PieceModel, decode_texts, encode_texts
+from clicklens.llm.tokens import encoder
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 ODD_TEXTS = [None, "", " ", "  two  spaces ", "plain words here", "Ünïcode 日本語 🙂", "a\0b\tc\n", "x" * 5000, "<|endoftext|> <s>", "the " * 3000]
@@ -41,11 +42,19 @@ def test_pieces_are_those_of_the_library(spark, docs):
     assert {r.doc_id: r.text for r in rows} == {i: t or "" for i, t in enumerate(ODD_TEXTS)}
 
 
+def test_a_special_token_in_a_text_is_one_id():
+    from tokenizers import Tokenizer
+
+    text = "one <|endoftext|> two<|endoftext|><|endoftext|>\n three <|endoftext|"
+    ids = Tokenizer.from_file(f"{TOKENIZERS}/byte_bpe_50k.json").encode(text, add_special_tokens=False).ids
+    assert ids.count(50256) == 3
+    assert encoder(f"{TOKENIZERS}/byte_bpe_50k.tiktoken").encode(text).tolist() == ids
+
+
 def test_packing_places_every_token_once(docs):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(f"{TOKENIZERS}/byte_bpe_50k.json")
-    tokenizer.encode_special_tokens = True
     ids = {i: np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 0], "<u4") for i, t in enumerate(ODD_TEXTS)}
     rows = packing.pack_documents(docs, f"{TOKENIZERS}/byte_bpe_50k.tiktoken", size=256).collect()
     sequences, seen = collections.defaultdict(list), collections.Counter()
