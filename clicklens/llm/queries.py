@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.llm import (
+    fill_middle,
     jaccard_join,
     nearest,
     packing,
@@ -121,3 +122,20 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         (~failed & (F.col("quality") >= 0.5)).alias("kept"),
         "quality",
     )
+
+
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Half of all documents with their middle moved to the end, as digests.
+
+    ``restored_sha256`` is that of the text rebuilt from form and output.
+    """
+    moved = fill_middle.fill_in_middle(read_table(spark, data_dir, "documents"))
+    return moved.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restored(), 256).alias("restored_sha256"),
+    )
