@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.llm import (
+    chat_format,
     fill_middle,
     jaccard_join,
     nearest,
@@ -139,3 +140,26 @@ def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("text", 256).alias("output_sha256"),
         F.sha2(fill_middle.restored(), 256).alias("restored_sha256"),
     )
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Every conversation formatted and read back, as counts and digests.
+
+    ``turns_sha256`` covers role and text of all turns, a line each; ``loss_chars`` and
+    ``loss_sha256`` cover what the assistant said, without anything in between.
+    """
+    formatted = chat_format.format_conversations(conversations).select(
+        "conv_id",
+        F.length("formatted").cast("long").alias("formatted_chars"),
+        chat_format.read_turns().alias("turns"),
+        chat_format.learnt_text().alias("learnt"),
+    )
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return formatted.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("learnt").cast("long").alias("loss_chars"),
+        F.sha2("learnt", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
