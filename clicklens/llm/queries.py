@@ -17,6 +17,7 @@ from clicklens.llm import (
     quality_votes,
     sentencepieces,
     suffix_dedup,
+    token_alignment,
     toxicity,
     url_filter,
     warc,
@@ -163,3 +164,11 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
         F.sha2("learnt", 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, over the whole corpus."""
+    files = tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model")
+    return token_alignment.align_tokens(read_table(spark, data_dir, "documents"), *files).withColumnRenamed(
+        "groups", "groups_sha256"
+    )
