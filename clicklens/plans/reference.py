@@ -8,7 +8,7 @@ arrays, approximations, models, streams) have no entry.
 
 from __future__ import annotations
 
-from clicklens.operators import activity, areas, categories, conversion, journeys, quality, sessions
+from clicklens.operators import activity, areas, asof, categories, conversion, journeys, quality, sessions, timeline
 from clicklens.sources import action_log
 from clicklens.sources.tables import ACTION_COLUMNS, ACTION_NUMERIC_COLUMNS
 from clicklens.streaming import queries as streaming
@@ -94,4 +94,7 @@ REFERENCE_SQL: dict[str, str] = {
     "streaming_page_hop_counts": f"""
         SELECT hop, from_page, to_page, hop_count, visit_count, rate
         FROM ({conversion.PAGE_CONVERSION_SQL}) AS c""",
+    "last_click_before_order": asof.LAST_CLICK_BEFORE_ORDER_SQL,
+    "concurrent_sessions": timeline.CONCURRENT_SESSIONS_SQL,
+    "time_to_payment": timeline.TIME_TO_PAYMENT_SQL,
 }

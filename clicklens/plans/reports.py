@@ -13,14 +13,20 @@ from clicklens.operators import (
     activity,
     approx,
     areas,
+    asof,
+    attribution,
     categories,
     conversion,
+    crawlers,
     graph,
     journeys,
+    keywords,
     models,
     normalize,
+    patterns,
     quality,
     sessions,
+    timeline,
 )
 from clicklens.sources import tables
 
@@ -368,3 +374,49 @@ def product_co_click_recommendations(spark: SparkSession, data_dir: str) -> Data
 def category_click_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily clicks per category for the week after the data."""
     return models.category_click_forecast(_actions(spark, data_dir))
+
+
+# Sessions and users over time.
+
+
+def crawler_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions that programs seem to drive."""
+    return crawlers.crawler_sessions(_actions(spark, data_dir))
+
+
+def concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions open at the same time, per minute."""
+    return timeline.concurrent_sessions(_actions(spark, data_dir))
+
+
+def time_to_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of users who have paid within so many hours of their first action."""
+    return timeline.time_to_payment(_actions(spark, data_dir))
+
+
+def last_click_before_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ordered product with the user's last click on it before."""
+    return asof.last_click_before_order(_actions(spark, data_dir))
+
+
+def payment_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each page contributes to sessions that end in a payment."""
+    return attribution.payment_attribution(_actions(spark, data_dir))
+
+
+# Patterns and matches.
+
+
+def order_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of three or more products that three or more orders contain."""
+    return patterns.order_product_sets(_actions(spark, data_dir))
+
+
+def page_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page sequences that at least a twentieth of all sessions follow."""
+    return patterns.page_patterns(_actions(spark, data_dir))
+
+
+def keyword_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten product names that fit each searched keyword best."""
+    return keywords.keyword_products(_actions(spark, data_dir), tables.read_products(spark, data_dir))
