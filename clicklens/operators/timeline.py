@@ -82,14 +82,14 @@ SELECT minute, count(*) AS sessions FROM m JOIN s ON minute BETWEEN first AND la
 # DuckDB SQL: the share of users who have paid within so many hours.
 TIME_TO_PAYMENT_SQL = r"""
 WITH a AS (
-  SELECT user_id, epoch(TRY_CAST(action_time AS TIMESTAMP)) AS at,
+  SELECT user_id, epoch(TRY_CAST(action_time AS TIMESTAMP)) AS moment,
     coalesce(click_category_id, -1) = -1 AND coalesce(order_category_ids, 'null') = 'null'
       AND coalesce(pay_category_ids, 'null') <> 'null' AS pays
   FROM user_visit_action
   WHERE regexp_full_match(action_time, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d') AND TRY_CAST(action_time AS TIMESTAMP) IS NOT NULL
-), u AS (SELECT user_id, min(at) AS first, min(at) FILTER (pays) AS paid FROM a GROUP BY user_id),
+), u AS (SELECT user_id, min(moment) AS first, min(moment) FILTER (WHERE pays) AS paid FROM a GROUP BY user_id),
 d AS (
-  SELECT CAST(floor((coalesce(paid, (SELECT max(at) FROM a)) - first) / 3600) AS BIGINT) AS hours, paid IS NOT NULL AS pays FROM u
+  SELECT CAST(floor((coalesce(paid, (SELECT max(moment) FROM a)) - first) / 3600) AS BIGINT) AS hours, paid IS NOT NULL AS pays FROM u
 ), r AS (
   SELECT e.hours, (SELECT count(*) FROM d WHERE d.hours >= e.hours) AS at_risk, count(*) AS paid
   FROM d AS e WHERE pays GROUP BY e.hours
