@@ -11,6 +11,7 @@ from __future__ import annotations
 from clicklens.operators import activity, areas, asof, categories, conversion, journeys, quality, sessions, timeline
 from clicklens.sources import action_log
 from clicklens.sources.tables import ACTION_COLUMNS, ACTION_NUMERIC_COLUMNS
+from clicklens.streaming import buyers
 from clicklens.streaming import queries as streaming
 
 _LINE_FIELDS = ", ".join(
@@ -97,4 +98,6 @@ REFERENCE_SQL: dict[str, str] = {
     "last_click_before_order": asof.LAST_CLICK_BEFORE_ORDER_SQL,
     "concurrent_sessions": timeline.CONCURRENT_SESSIONS_SQL,
     "time_to_payment": timeline.TIME_TO_PAYMENT_SQL,
+    "abandoned_sessions_stream": buyers.ABANDONED_SESSIONS_SQL,
+    "click_payment_stream": buyers.CLICK_PAYMENT_SQL,
 }

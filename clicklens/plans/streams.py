@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clicklens.sources import tables
 from clicklens.sources.shared import run_folder
-from clicklens.streaming import hops, queries
+from clicklens.streaming import buyers, hops, queries
 from clicklens.streaming.sources import stream_action_log, stream_actions
 
 
@@ -85,3 +85,18 @@ def streaming_page_hop_counts(spark: SparkSession, data_dir: str, folder: str |
     return spark.read.parquet(f"{base}/result").select(
         "hop", "from_page", "to_page", "hop_count", "visit_count", "rate"
     )
+
+
+def abandoned_sessions_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Sessions that ordered, never paid and went quiet, over the out-of-order stream."""
+    stream = buyers.session_orders(stream_actions(spark, data_dir))
+    return _complete(spark, "abandoned_sessions_stream", folder, stream, buyers.abandoned)
+
+
+def click_payment_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Clicks that led to a payment for the same product within a day."""
+    base = folder or run_folder(spark, "click_payment_stream")
+    _finish(
+        buyers.paid_clicks_stream(stream_actions(spark, data_dir), f"{base}/state", f"{base}/result", f"{base}/checkpoint")
+    )
+    return buyers.read_paid_clicks(spark, f"{base}/result")

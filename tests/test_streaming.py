@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clicklens.operators import categories, conversion, quality
 from clicklens.plans import streams
 from clicklens.sources import tables
-from clicklens.streaming import hops, queries
+from clicklens.streaming import buyers, hops, queries
 from clicklens.streaming.sources import stream_parquet
 
 
@@ -164,3 +164,43 @@ def test_a_job_started_again_reads_only_new_files(spark, workdir, job):
 def test_page_conversion_of_an_empty_stream(spark, workdir):
     tables.read_actions(spark, data_dir("odd")).limit(0).write.parquet(f"{workdir}/user_visit_action.parquet")
     assert streams.streaming_page_hop_counts(spark, workdir).count() == 0
+
+
+def test_abandoned_sessions_are_corrected_by_late_rows(spark, actions, workdir):
+    source, out, ck = (os.path.join(workdir, x) for x in ("src", "out", "ck"))
+    first, second = halves(actions)
+
+    def run(new):
+        add_files(new, source, 2)
+        stream = buyers.session_orders(stream_parquet(spark, source, tables.ACTION_SCHEMA, 1))
+        queries.replace_each_batch(stream, out, ck, buyers.abandoned).awaitTermination()
+        return spark_rows(spark.read.parquet(out))
+
+    early = run(first)
+    assert early == spark_rows(buyers.abandoned(buyers.session_orders(first)))
+    # The second half comes with all rows of the first once more.
+    run(second.unionByName(first))
+    drop_last_commit(ck)
+    final = run(actions.limit(0))
+    assert final == spark_rows(buyers.abandoned(buyers.session_orders(actions)))
+    # Some sessions were listed before their payment arrived.
+    assert {r[0] for r in early} - {r[0] for r in final}
+
+
+def test_paid_clicks_match_whichever_side_comes_first(spark, actions, workdir):
+    source, state, out, ck = (os.path.join(workdir, x) for x in ("src", "state", "out", "ck"))
+    pays = F.coalesce(F.col("pay_category_ids") != "null", F.lit(False))
+    some = F.pmod(F.xxhash64("user_id"), F.lit(2)) == 0
+
+    def run(new):
+        add_files(new, source, 2)
+        stream = stream_parquet(spark, source, tables.ACTION_SCHEMA, 1)
+        buyers.paid_clicks_stream(stream, state, out, ck).awaitTermination()
+
+    # Half of the users pay before their clicks arrive, the others after.
+    run(actions.where(pays == some))
+    run(actions.where(pays != some))
+    drop_last_commit(ck)
+    run(actions.limit(0))
+    want = spark_rows(buyers.paid_clicks(buyers.click_and_pay_events(actions)))
+    assert want and spark_rows(buyers.read_paid_clicks(spark, out)) == want
