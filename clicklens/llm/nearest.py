@@ -28,6 +28,8 @@ PIVOTS = 64
 SAMPLE = 4096
 BLOCK = 1024
 CELL_QUERIES, CELL_VECTORS = 4096, 8192
+# Stands for no score at all.
+NONE = np.iinfo(np.int64).min
 
 _BLOCKS = "block long, pivot int, near double, far double, size long, ids binary, vectors binary"
 
@@ -109,6 +111,16 @@ def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return queries.astype(np.int64) @ vectors.astype(np.int64).T
 
 
+def first_best(scores: np.ndarray, k: int) -> np.ndarray:
+    """Which ``k`` scores of each row are the highest; of equal ones the first."""
+    if scores.shape[1] <= k:
+        return scores > NONE
+    last = np.partition(scores, -k, axis=1)[:, -k, None]
+    above, equal = scores > last, scores == last
+    left = k - above.sum(axis=1, keepdims=True)
+    return (above | (equal & (np.cumsum(equal, axis=1) <= left))) & (scores > NONE)
+
+
 def search_cell(
     queries: tuple[np.ndarray, np.ndarray], rings: list[dict], pivots: np.ndarray, floor: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -123,28 +135,25 @@ def search_cell(
     for ring in rings:
         d = to[:, ring["pivot"]]
         gaps.append(np.maximum(np.maximum(ring["near"] - d, d - ring["far"]), 0))
-    best = np.full((len(ids), k), -(2**62), np.int64)
+    best = np.full((len(ids), k), NONE, np.int64)  # ascending
     found = []
     for i in np.argsort([g.mean() for g in gaps], kind="stable"):
         names = np.frombuffer(rings[i]["ids"], np.int64)
         vectors = np.frombuffer(rings[i]["vectors"], np.float64).reshape(len(names), -1)
-        # |q - v| >= gap, hence q.v <= (|q|^2 + |v|^2 - gap^2) / 2; one more makes up for rounding.
-        most = (squares + (vectors**2).sum(1).max() - gaps[i] ** 2) / 2 * (1 + 1e-9) + 1
-        active = np.flatnonzero(most >= np.maximum(floor, best[:, -1]))
+        # |q - v| >= gap, hence q.v <= (|q|^2 + |v|^2 - gap^2) / 2; a little more makes up for rounding.
+        both = squares + (vectors**2).sum(1).max()
+        most = (both - gaps[i] ** 2) / 2 + 1e-5 * both + 1
+        active = np.flatnonzero(most >= np.maximum(floor, best[:, 0]))
         if not len(active):
             continue
         scores = _products(q[active], vectors)
         order = np.argsort(names, kind="stable")
         scores, names = scores[:, order], names[order]
-        scores[ids[active][:, None] == names[None]] = -(2**40)  # the query itself
-        # Scores and places in one number, so that ties go to smaller ids.
-        keys = scores * len(names) + np.arange(len(names))[::-1]
-        top = np.argpartition(-keys, min(k, len(names)) - 1, axis=1)[:, :k]
-        own = np.take_along_axis(scores, top, 1)
-        best[active] = -np.sort(-np.concatenate([best[active], own], axis=1), axis=1)[:, :k]
-        keep = own >= np.maximum(floor[active], -(2**39))[:, None]
-        row, column = np.nonzero(keep)
-        found.append((active[row], names[top[row, column]], own[row, column]))
+        scores[ids[active][:, None] == names[None]] = NONE  # the query itself
+        top = first_best(scores, k)
+        best[active] = np.sort(np.concatenate([best[active], scores if len(names) <= k else np.partition(scores, -k)[:, -k:]], axis=1))[:, -k:]
+        row, column = np.nonzero(top & (scores >= floor[active][:, None]))
+        found.append((active[row], names[column], scores[row, column]))
     if not found:
         return (np.zeros(0, np.int64),) * 3
     of, names, scores = map(np.concatenate, zip(*found, strict=True))
@@ -160,11 +169,14 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     Both inputs have ``id`` and ``v``, an array of whole numbers; rows whose ``v``
     is NULL take no part, nor do those of another length than most. A query does
     not find vectors with its own id. Ties go to the smaller id. Returns
-    ``query_id, rank, vec_id, score``, fewer than ``k`` rows where fewer exist.
+    ``query_id, rank, vec_id, score``, fewer than ``k`` rows where fewer exist and none
+    for an empty table.
     """
     spark = vectors.sparkSession
     width = vectors.where("v is not null").select(F.mode(F.size("v"), True)).first()[0]
-    vectors, queries = (df.where(F.size("v") == F.lit(width or 0)) for df in (vectors, queries))
+    if not width:
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    vectors, queries = (df.where(F.size("v") == width) for df in (vectors, queries))
     rows = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).collect()
     sample = np.array([r["v"] for r in rows], np.float64).reshape(len(rows), -1)
     known = spark.sparkContext.broadcast((np.array([r["id"] for r in rows], np.int64), sample, choose_pivots(sample)))
@@ -179,8 +191,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         if left.num_rows and right.num_rows:
             ids, q = left["id"].to_numpy(), _matrix(left["v"].combine_chunks())
             first = _products(q, sample)
-            first[ids[:, None] == names[None]] = -(2**40)
-            floor = np.sort(first, axis=1)[:, -k] if first.shape[1] >= k else np.full(len(ids), -(2**40))
+            first[ids[:, None] == names[None]] = NONE
+            floor = np.sort(first, axis=1)[:, -k] if first.shape[1] >= k else np.full(len(ids), NONE)
             found = search_cell((ids, q), right.to_pylist(), pivots, floor, k)
         return pa.table(dict(zip(("query_id", "vec_id", "score"), map(pa.array, found), strict=True)))
 

@@ -153,6 +153,20 @@ def test_nearest_vectors_match_brute_force(spark):
     assert len(got) == len(range(0, 400, 7))
 
 
+@pytest.mark.parametrize(("count", "size"), [(12, 2e6), (60, 2e6), (60, 3.0)])
+def test_few_large_and_opposite_vectors_are_all_found(spark, count, size):
+    whole = np.random.default_rng(7).integers(1, int(size), (count, 5)) * np.where(np.arange(count) % 2, -1, 1)[:, None]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(whole.astype(float))], "id long, v array<double>")
+    rows = nearest.top_k(df, df, 20).orderBy("query_id", "rank").collect()
+    scores = whole.astype(np.int64) @ whole.T.astype(np.int64)
+    want = []
+    for query in range(count):
+        order = [int(i) for i in np.lexsort((np.arange(count), -scores[query])) if i != query][:20]
+        want += [(query, rank, i, int(scores[query, i])) for rank, i in enumerate(order, start=1)]
+    assert [tuple(r) for r in rows] == want
+    assert nearest.top_k(df.limit(0), df.limit(0), 20).count() == 0
+
+
 def test_automaton_allows_one_edit():
     automaton = toxicity.TermAutomaton(["horrible", "bad"])
     words = ["horrible", "horribly", "horible", "horrrible", "hxrrible", "hxrrxble", "bad", "bads", "bed", "orrible", "kind"]
