@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.llm.repeats import repeated_keys, shard_of_key
+from clicklens.llm.repeats import compared, repeated_keys, shard_of_key
 from clicklens.llm.storage import shuffle_partitions, written
 from clicklens.llm.units import RangeHash, Texts, Words, chunk_texts, mix, read_chunk, spread
 from clicklens.operators.components import connected_components
@@ -131,13 +131,13 @@ def possible_partners(chunks: DataFrame, firsts: DataFrame) -> DataFrame:
 
     def pick(left: pa.Table, right: pa.Table) -> pa.Table:
         rows = []
-        known, ids = np.sort(_joined(right["keys"])) >> np.uint64(1), np.array(
+        known, ids = compared(np.sort(_joined(right["keys"]))), np.array(
             [i for some in right["docs"].drop_null().to_pylist() for i in some], np.int64
         )
         for row in left.to_pylist():
             texts = read_chunk(row)
             sets = ShingleSets(texts)
-            kept = sets.promising(_isin(sets.shingles >> np.uint64(1), known)) & texts.known & np.isin(texts.ids, ids)
+            kept = sets.promising(_isin(compared(sets.shingles), known)) & texts.known & np.isin(texts.ids, ids)
             mine = sets.shingles[kept[sets.doc]]
             rows.append({"chunk": row["chunk"], "ids": texts.ids[kept].tobytes(), "sizes": sets.size[kept].tobytes(), "shingles": mine.tobytes()})
         return pa.Table.from_pylist(rows, schema=_schema(_SETS))

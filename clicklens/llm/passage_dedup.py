@@ -26,7 +26,7 @@ GRAM = 10
 def repeated_in_shard(runs: dict[str, np.ndarray], words: np.ndarray, length: int) -> np.ndarray:
     """For every window of a shard's runs, whether its words occur twice."""
     # Equal windows of crowded anchors have equal hashes; they come without words and need no search.
-    sizes, crowded = runs["size"], (runs["key"] & np.uint64(1)).astype(bool)
+    sizes, crowded = runs["size"], runs["crowded"]
     held = np.where(crowded, 0, sizes)
     begins = np.cumsum(held) - held
     _, lead, kind = np.unique(runs["hash"], return_index=True, return_inverse=True)
@@ -87,5 +87,5 @@ def remove_passages(
     return repeated_windows(
         written(chunk_texts(docs, id_column, text_column), "text_chunks"),
         Words, length, GRAM, lambda runs, words: repeated_in_shard(runs, words, length),
-        lambda t, u, r: _kept(t, u, r, with_text), schema, ("times", "key", "hash"),
+        lambda t, u, r: _kept(t, u, r, with_text), schema, ("times", "key", "hash", "crowded"),
     )

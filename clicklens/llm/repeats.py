@@ -25,13 +25,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clicklens.llm.storage import shuffle_partitions, written
 from clicklens.llm.units import Bytes, RangeHash, Texts, Words, mix, read_chunk, spread
 
 Units = Bytes | Words
-# Runs at one anchor, over all documents, that one shard takes as they are.
-CROWDED = 3000
+# An anchor is crowded from this part of a shard's runs on, but not below so many runs.
+CROWDED_PART, CROWDED_RUNS = 32, 64
+# The last bits of an anchor's key are not compared. They tell how often it occurs, as a
+# power of two.
+_TOLD = np.uint64(6)
+_TIMES = np.uint64(63)
 
 
 def anchor_runs(units: Units, length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -62,20 +68,26 @@ def shard_of_key(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
 
 
+def compared(keys: np.ndarray) -> np.ndarray:
+    """The part of the keys of :func:`repeated_keys` that tells them apart."""
+    return keys >> _TOLD
+
+
 def repeated_keys(chunks: DataFrame, keys_of: Callable[[Texts], np.ndarray]) -> DataFrame:
     """The keys that occur twice or more anywhere, for each chunk that has them.
 
-    ``keys_of`` gives a chunk's 64-bit keys; the last bit is not compared. In the
-    result it tells whether the key occurs more than ``CROWDED`` times.
+    ``keys_of`` gives a chunk's 64-bit keys, of which the last six bits are not compared.
+    In the result they hold the power of two up to how often the key occurs; ``found``
+    sums up to the occurrences of all these keys.
     """
     shards = 2 * shuffle_partitions(chunks)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                keys, times = np.unique(keys_of(read_chunk(row)) >> np.uint64(1), return_counts=True)
+                keys, times = np.unique(compared(keys_of(read_chunk(row))), return_counts=True)
                 many = times > 1
-                keys = (keys << np.uint64(1)) | many  # the last bit: repeated within the chunk
+                keys = (keys << _TOLD) | many  # the last bit: repeated within the chunk
                 times, before = times[many].astype(np.int32), np.concatenate([[0], np.cumsum(many)])
                 shard = shard_of_key(keys, shards).astype(np.int64)
                 ends = np.searchsorted(shard, np.arange(shards + 1))
@@ -95,10 +107,11 @@ def repeated_keys(chunks: DataFrame, keys_of: Callable[[Texts], np.ndarray]) ->
         times = np.ones(len(keys), np.int64)
         times[(keys & np.uint64(1)).astype(bool)] = np.frombuffer(b"".join(table["times"].to_pylist()), np.int32)
         order = np.argsort(keys)
-        ordered = keys[order] >> np.uint64(1)
+        ordered = compared(keys[order])
         new = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-        times[order] = np.repeat(np.add.reduceat(times[order], new), np.diff(np.append(new, len(keys))))
-        keys = (keys & ~np.uint64(1)) | (times > CROWDED)
+        total = np.add.reduceat(times[order], new)
+        times[order] = np.repeat(total, np.diff(np.append(new, len(keys))))
+        keys = (keys & ~_TIMES) | np.log2(times).astype(np.uint64)
         at, chunks, kept = 0, [], []
         for chunk, part in zip(table["chunk"].to_pylist(), parts, strict=True):
             mine = keys[at:at + len(part)][times[at:at + len(part)] > 1]
@@ -106,28 +119,35 @@ def repeated_keys(chunks: DataFrame, keys_of: Callable[[Texts], np.ndarray]) ->
             if len(mine):
                 chunks.append(chunk)
                 kept.append(mine.tobytes())
-        return pa.table({"chunk": pa.array(chunks, pa.int64()), "keys": pa.array(kept, pa.binary())})
+        found = [int(total[total > 1].sum()), *[0] * len(chunks)][: len(chunks)]
+        return pa.table({"chunk": pa.array(chunks, pa.int64()), "keys": pa.array(kept, pa.binary()), "found": pa.array(found, pa.int64())})
 
     sent = chunks.mapInArrow(send, "shard int, chunk long, keys binary, times binary")
-    return sent.groupBy("shard").applyInArrow(meet, "chunk long, keys binary")
+    return sent.groupBy("shard").applyInArrow(meet, "chunk long, keys binary, found long")
+
+
+def crowded_from(keys: DataFrame, shards: int) -> int:
+    """The power of two of occurrences from which on an anchor is crowded."""
+    found = keys.agg(F.sum("found")).first()[0] or 0
+    return int(np.log2(max(found / shards / CROWDED_PART, CROWDED_RUNS)))
 
 
 class Runs:
     """A chunk's runs of windows at repeated anchors, equal runs grouped.
 
-    At a crowded anchor each window is a run of its own, and the last bit of its
-    ``key`` is set.
+    At a crowded anchor, which occurs ``2**crowd`` times or more, each window is a run
+    of its own.
     ``kind`` numbers the different runs; ``lead`` has the run that stands for
     each kind, from the document with the smallest id.
     """
 
-    def __init__(self, texts: Texts, units: Units, length: int, gram: int, keys: list[bytes]):
+    def __init__(self, texts: Texts, units: Units, length: int, gram: int, keys: list[bytes], crowd: int):
         start, count, anchor, key = anchor_runs(units, length, gram)
         known = np.sort(np.concatenate([np.frombuffer(k, np.uint64) for k in keys]))
-        at = np.minimum(np.searchsorted(known >> np.uint64(1), key >> np.uint64(1)), len(known) - 1)
-        kept = known[at] >> np.uint64(1) == key >> np.uint64(1)
+        at = np.minimum(np.searchsorted(compared(known), compared(key)), len(known) - 1)
+        kept = compared(known[at]) == compared(key)
         start, count, anchor, key = start[kept], count[kept], anchor[kept], known[at[kept]]
-        crowded = (key & np.uint64(1)).astype(bool)
+        crowded = (key & _TIMES) >= crowd
         parts = np.where(crowded, count, 1)
         self.start, self.count = spread(start, parts), np.repeat(np.where(crowded, 1, count), parts)
         self.anchor, self.key, self.crowded = (np.repeat(x, parts) for x in (anchor, key, crowded))
@@ -149,9 +169,9 @@ def repeated_windows(
     gram: int,
     decide: Callable[[dict[str, np.ndarray], np.ndarray], np.ndarray],
     answer: Callable[[Texts, Units, np.ndarray], pa.Table],
-    schema: str,
+    schema: str | StructType,
     carried: tuple[str, ...],
-    shard_of: Callable[[DataFrame, DataFrame], Callable[[Units, Runs], np.ndarray]] | None = None,
+    shard_of: Callable[[DataFrame, DataFrame, int], Callable[[Units, Runs], np.ndarray]] | None = None,
 ) -> DataFrame:
     """Decide about every window of every document and build an answer per chunk.
 
@@ -162,16 +182,17 @@ def repeated_windows(
     and the flag of each symbol that a flagged window covers.
     """
     shards = 2 * shuffle_partitions(chunks)
-    keys = written(repeated_keys(chunks, lambda texts: anchor_runs(units(texts), length, gram)[3]), "repeated_anchors")
-    deal = shard_of(chunks, keys) if shard_of else lambda _, runs: shard_of_key(runs.key[runs.lead], shards).astype(np.int64)
-    kinds = {"owner": np.int64, "times": np.int64, "key": np.uint64, "hash": np.uint64}
+    keys = written(repeated_keys(chunks.drop("rest"), lambda texts: anchor_runs(units(texts), length, gram)[3]), "repeated_anchors")
+    crowd = crowded_from(keys, shards)
+    deal = shard_of(chunks.drop("rest"), keys, crowd) if shard_of else lambda _, runs: shard_of_key(runs.key[runs.lead], shards).astype(np.int64)
+    kinds = {"owner": np.int64, "times": np.int64, "key": np.uint64, "hash": np.uint64, "crowded": bool}
 
     def send(left: pa.Table, right: pa.Table) -> pa.Table:
         rows = {"shard": [], "chunk": [], "kind": [], "size": [], "width": [], "length": [], "symbols": [], **{c: [] for c in carried}}
         for row in left.to_pylist() if right.num_rows else []:
             texts = read_chunk(row)
             seen = units(texts)
-            runs = Runs(texts, seen, length, gram, right["keys"].to_pylist())
+            runs = Runs(texts, seen, length, gram, right["keys"].to_pylist(), crowd)
             own = shard_of_key(runs.hash[runs.lead], shards).astype(np.int64)
             shard = np.where(runs.crowded[runs.lead], own, deal(seen, runs))
             order = np.argsort(shard, kind="stable")
@@ -219,7 +240,7 @@ def repeated_windows(
             asked = right.filter(pc.is_valid(right["keys"]))["keys"].to_pylist()
             told = right.filter(pc.is_valid(right["flags"]))
             if told.num_rows:
-                runs = Runs(texts, seen, length, gram, asked)
+                runs = Runs(texts, seen, length, gram, asked, crowd)
                 begin = np.zeros(len(runs.lead), np.int64)
                 flags, at = [], 0
                 for kind, bits in zip(told["kind"].to_pylist(), told["flags"].to_pylist(), strict=True):
@@ -238,7 +259,8 @@ def repeated_windows(
         return pa.concat_tables(tables)
 
     columns = "shard int, chunk long, kind binary, size binary, width int, length long, symbols binary" + "".join(f", {c} binary" for c in carried)
-    sent = chunks.groupBy("chunk").cogroup(keys.groupBy("chunk")).applyInArrow(send, columns)
+    texts_only = chunks.drop("rest")
+    sent = texts_only.groupBy("chunk").cogroup(keys.groupBy("chunk")).applyInArrow(send, columns)
     flags = written(
         sent.groupBy("shard").applyInArrow(index, "chunk long, kind binary, flags binary"), "repeated_windows"
     )

@@ -12,7 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 1 << 20
@@ -60,8 +60,8 @@ class Texts:
     so that such documents come after all others.
     """
 
-    def __init__(self, ids: np.ndarray, known: np.ndarray, sizes: np.ndarray, data: np.ndarray):
-        self.ids, self.known, self.sizes, self.data = ids, known, sizes, data
+    def __init__(self, ids: np.ndarray, known: np.ndarray, sizes: np.ndarray, data: np.ndarray, rest: bytes | None = None):
+        self.ids, self.known, self.sizes, self.data, self.rest = ids, known, sizes, data, rest
         self.starts = np.cumsum(sizes + 1) - sizes - 1
 
     @classmethod
@@ -76,6 +76,10 @@ class Texts:
         """The ids as they were given, with NULLs."""
         return pa.array(self.ids, pa.int64(), mask=~self.known)
 
+    def carried(self) -> pa.RecordBatch:
+        """The further columns that came with the documents."""
+        return pa.ipc.open_stream(self.rest).read_next_batch()
+
 
 class Bytes:
     """The bytes of texts as symbols."""
@@ -129,13 +133,22 @@ def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(total) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
 
 
-def chunk_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def chunk_texts(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", carried: list[Column] | None = None
+) -> DataFrame:
     """Gather documents into rows of about a megabyte: ``chunk, ids, known, sizes, data``.
 
     A text is never divided, so one of many megabytes has a chunk to itself.
-    NULL texts are empty.
+    NULL texts are empty. The texts are compressed. Columns in ``carried`` come along as
+    ``rest`` (see :meth:`Texts.carried`).
     """
 
+    def packed(rows: pa.StructArray) -> bytes:
+        batch, sink = pa.RecordBatch.from_struct_array(rows), pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_batch(batch)
+        return sink.getvalue().to_pybytes()
+
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
@@ -146,13 +159,19 @@ def chunk_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
             for a, b in zip([0, *ends], ends, strict=False):
                 texts = Texts.of(batch["doc_id"].slice(a, b - a), batch["text"].slice(a, b - a))
                 parts = {name: [getattr(texts, name).tobytes()] for name in ("ids", "known", "sizes", "data")}
+                parts["data"] = [pa.compress(parts["data"][0], "zstd", asbytes=True)]
+                if has_rest:
+                    parts["rest"] = [packed(batch["rest"].slice(a, b - a))]
                 yield pa.RecordBatch.from_pydict({"chunk": [uuid.uuid4().int >> 65], **parts})
 
-    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(gather, "chunk long, ids binary, known binary, sizes binary, data binary")
+    has_rest = bool(carried)
+    rest = [F.struct(*carried).alias("rest")] if has_rest else []
+    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"), *rest)
+    return rows.mapInArrow(gather, "chunk long, ids binary, known binary, sizes binary, data binary" + ", rest binary" * has_rest)
 
 
 def read_chunk(row: dict) -> Texts:
     """The documents of a row of :func:`chunk_texts`."""
-    kinds = {"ids": np.int64, "known": bool, "sizes": np.int64, "data": np.uint8}
-    return Texts(*(np.frombuffer(row[name], kind) for name, kind in kinds.items()))
+    ids, known, sizes = (np.frombuffer(row[name], kind) for name, kind in (("ids", np.int64), ("known", bool), ("sizes", np.int64)))
+    data = pa.decompress(row["data"], int(sizes.sum()) + len(sizes), "zstd", asbytes=True)
+    return Texts(ids, known, sizes, np.frombuffer(data, np.uint8), row.get("rest"))
