@@ -19,43 +19,62 @@ from clicklens.sources.tables import read_table
 TOKENIZER = "byte_bpe_50k.tiktoken"
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+def _free_name(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    while name in docs.columns:
+        name += "_"
+    return name
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that score below one half; the model learns from the labels."""
-    score = "score"
-    while score in docs.columns:
-        score += "_"
+    """Documents that score below one half; the model learns from the labels.
+
+    A NULL or empty text has no toxic words and stays.
+    """
+    score = _free_name(docs, "score")
     model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels"))
     return toxicity.with_toxicity(docs, model, docs.columns, score).where(F.col(score) < 0.5).select(*docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality rules take for good, weighed by their accuracy."""
-    return _without(docs, quality_votes.score_quality(docs).where("quality < 0.5"))
+    """Documents that the quality rules take for good, weighed by their accuracy.
+
+    Every row is judged by its own text, whatever its id. On a NULL or empty text most
+    rules abstain.
+    """
+    whole = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    return quality_votes.score_quality(whole, id_column="row").where("quality >= 0.5").select("doc_id.*")
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of similar ones."""
-    return _without(docs, jaccard_join.similar_documents(docs).where("component_id <> doc_id"))
+    """One document of every group of similar ones.
+
+    Rows are compared by numbers of their own, so repeated and NULL ids do no harm.
+    Texts without words are similar to nothing and stay.
+    """
+    number = _free_name(docs, "row")
+    numbered = written(docs.withColumn(number, F.monotonically_increasing_id()), "numbered_documents")
+    found = jaccard_join.similar_documents(numbered, id_column=number)
+    copies = found.where("component_id <> doc_id").select(F.col("doc_id").alias(number))
+    return numbered.join(copies, number, "left_anti").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the passages that an earlier one has.
 
     ``n_chars``, where there is one, follows the text. A text that is repeated in
-    whole becomes empty; a NULL text stays NULL.
+    whole becomes empty; a NULL text stays NULL. Rows that share an id do not cut each
+    other.
     """
-    kept = suffix_dedup.remove_repeats(docs, with_text=True).where("n_removed > 0").select("doc_id", "kept_text")
-    changed = F.coalesce(kept["kept_text"], docs["text"])
-    new = {"text": changed, **({"n_chars": F.length(changed).cast("long")} if "n_chars" in docs.columns else {})}
-    return docs.join(kept, "doc_id", "left").select(*[new[c].alias(c) if c in new else docs[c] for c in docs.columns])
+    cut = suffix_dedup.cut_repeats(docs)
+    return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The place of every document's pieces in sequences of 2,048 tokens."""
+    """The place of every document's pieces in sequences of 2,048 tokens.
+
+    A NULL or empty text is a piece of its end token alone.
+    """
     return packing.pack_documents(docs, tokenizer_file(TOKENIZER))
 
 
