@@ -12,6 +12,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -66,6 +69,28 @@ def report_database(spark: SparkSession, name: str = "clicklens_reports") -> str
     return name
 
 
+# Folders that the innermost :func:`tables_made` notes.
+_MADE: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
+
+@contextmanager
+def tables_made() -> Iterator[list[str]]:
+    """Note the folders of all tables that :func:`materialize` writes inside the block."""
+    made: list[str] = []
+    before = _MADE.set(made)
+    try:
+        yield made
+    finally:
+        _MADE.reset(before)
+
+
+def remove_tables(spark: SparkSession, made: list[str]) -> None:
+    """Remove tables that :func:`tables_made` noted and nothing reads any more."""
+    for folder in made:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(df, job: str):
     """Write ``df`` to a new folder of the shared folder and read it back.
 
@@ -75,5 +100,8 @@ def materialize(df, job: str):
     """
     spark = df.sparkSession
     folder = run_folder(spark, job)
+    made = _MADE.get()
+    if made is not None:
+        made.append(folder)
     df.write.parquet(folder)
     return spark.read.parquet(folder)
