@@ -7,9 +7,11 @@ pass at most, and the shuffle files of a finished pass can go.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
-from clicklens.sources.shared import materialize
+from clicklens.sources.shared import materialize, remove_tables, tables_made
 
 _WHILE_WRITING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -33,6 +35,15 @@ def written(df: DataFrame, job: str) -> DataFrame:
             conf.set(key, value)
 
 
+def written_alone(make: Callable[[], DataFrame], job: str) -> DataFrame:
+    """Write what ``make`` returns, then remove the tables that it wrote on the way."""
+    with tables_made() as made:
+        df = make()
+    result = written(df, job)
+    remove_tables(df.sparkSession, made)
+    return result
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     """The session's number of shuffle partitions, which follows the data."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
