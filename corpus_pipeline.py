@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clicklens.llm import jaccard_join, packing, quality_votes, suffix_dedup, toxicity
 from clicklens.llm.queries import tokenizer_file
-from clicklens.llm.storage import written
+from clicklens.llm.storage import written, written_alone
 from clicklens.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.tiktoken"
@@ -54,8 +54,12 @@ def drop_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     """
     number = _free_name(docs, "row")
     numbered = written(docs.withColumn(number, F.monotonically_increasing_id()), "numbered_documents")
-    found = jaccard_join.similar_documents(numbered, id_column=number)
-    copies = found.where("component_id <> doc_id").select(F.col("doc_id").alias(number))
+
+    def find() -> DataFrame:
+        found = jaccard_join.similar_documents(numbered, id_column=number)
+        return found.where("component_id <> doc_id").select(F.col("doc_id").alias(number))
+
+    copies = written_alone(find, "similar_documents")
     return numbered.join(copies, number, "left_anti").select(*docs.columns)
 
 
