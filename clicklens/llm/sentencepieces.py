@@ -9,7 +9,8 @@ piece back. As soon as the ways to all of those pass through one boundary, the
 pieces before it are final and are given out.
 
 No piece holds a space after another character, so words are searched apart and
-the ids of recent words are remembered.
+the ids of recent words are remembered. Where no piece of the model joins a letter to
+another kind of character after it, or has a line break, words end there as well.
 """
 
 from __future__ import annotations
@@ -26,9 +27,15 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+# The raised two counts as part of a word, but pieces join it to signs.
+_LETTER, _OTHER = r"[^\W\d_²]", rf"(?:[^\w{SPACE}\n]|[\d_²])"
+_LETTER_WORDS = re.compile(rf"{SPACE}*{_OTHER}*{_LETTER}+|{SPACE}*{_OTHER}+|{SPACE}+|\n")
+_ACROSS = re.compile(rf"{_LETTER}[\W\d_²]|\n")
 # Words of more characters are searched as a stream.
 SHORT = 64
 REMEMBERED = 400_000
+# Lengths of words' beginnings whose search is remembered, longest first.
+BEGINNINGS = (12, 9, 7, 5)
 
 
 class PieceModel:
@@ -44,14 +51,15 @@ class PieceModel:
         self.ids = {model.id_to_piece(i): i for i in ids if not special[i] and not model.is_byte(i)}
         self.scores = {piece: model.get_score(i) for piece, i in self.ids.items()}
         self.longest = max(map(len, self.ids), default=1)
+        self.pattern = _WORDS if any(map(_ACROSS.search, self.ids)) else _LETTER_WORDS
         # What each id stands for in UTF-8; special pieces stand for nothing.
         self.text = [b""] * len(ids)
         for piece, i in self.ids.items():
             self.text[i] = piece.replace(SPACE, " ").encode()
         for value, i in self.bytes.items():
             self.text[i] = bytes([value])
-        # The last piece of a word's beginning, which many words share.
-        self.tails: dict[str, str] = {}
+        # The last pieces of all boundaries of a word's beginning, which many words share.
+        self.beginnings: dict[str, list[str]] = {}
         self.borders: dict[str, tuple[list, list]] = {}
         self.follows: dict[tuple[str, str], bool] = {}
         self.words: dict[str, bytes] = {}
@@ -124,24 +132,27 @@ class PieceModel:
 
     def search_word(self, word: str) -> list[str]:
         """The same search where the whole word is at hand and short."""
-        ids, follows, tails, longest = self.ids, self.follows, self.tails, self.longest
+        ids, follows, longest = self.ids, self.follows, self.longest
         last = [""]
-        for end in range(1, len(word) + 1):
-            begin = word[:end]
-            piece = tails.get(begin)
-            if piece is None:
-                # One piece at most may end here, so the likely short ones are tried first.
-                for start in range(end - 1, max(0, end - longest) - 1, -1):
-                    piece = word[start:end]
-                    if piece in ids or start == end - 1:
-                        before = last[start]
-                        allowed = not before or follows.get((before, piece))
-                        if allowed or (allowed is None and self.may_follow(piece, before)):
-                            break
-                if len(tails) >= REMEMBERED:
-                    tails.clear()
-                tails[begin] = piece
+        for size in BEGINNINGS:
+            known = self.beginnings.get(word[:size]) if size < len(word) else None
+            if known:
+                last = known.copy()
+                break
+        for end in range(len(last), len(word) + 1):
+            # One piece at most may end here, so the likely short ones are tried first.
+            for start in range(end - 1, max(0, end - longest) - 1, -1):
+                piece = word[start:end]
+                if piece in ids or start == end - 1:
+                    before = last[start]
+                    allowed = not before or follows.get((before, piece))
+                    if allowed or (allowed is None and self.may_follow(piece, before)):
+                        break
             last.append(piece)
+            if end in BEGINNINGS and end < len(word):
+                if len(self.beginnings) >= REMEMBERED:
+                    self.beginnings.clear()
+                self.beginnings[word[:end]] = last.copy()
         return self._path(last, 0, len(word))
 
     @staticmethod
@@ -171,7 +182,7 @@ class PieceModel:
         """The ids of ``text``; empty for an empty text."""
         if not text:
             return np.zeros(0, "<i4")
-        words = _WORDS.findall(SPACE + text.replace(" ", SPACE))
+        words = self.pattern.findall(SPACE + text.replace(" ", SPACE))
         return np.frombuffer(b"".join(map(self.word_ids, words)), "<i4")
 
     def decode(self, ids: Iterable[int]) -> str:
