@@ -42,16 +42,15 @@ def keyword_products(actions: DataFrame, products: DataFrame, k: int = 10) -> Da
     are ties, which go to the smaller name. Keywords of the same words are ranked once.
     """
     names = with_words(products, "product_name").select("product_name", "words", F.size("words").alias("length"))
-    size = names.agg(F.count(F.lit(1)).alias("names"), F.avg("length").alias("average"))
+    totals = names.agg(F.struct(F.count(F.lit(1)).alias("names"), F.avg("length").alias("average"))).scalar()
     postings = names.select("product_name", "length", F.explode("words").alias("word")).groupBy("word", "product_name").agg(
         F.count(F.lit(1)).alias("times"), F.first("length").alias("length")
     )
     found_in = postings.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    rarity = F.log(1 + (F.col("names") - F.col("n") + 0.5) / (F.col("n") + 0.5))
-    longer = 1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.col("length") / F.col("average")
+    rarity = F.log(1 + (totals["names"] - F.col("n") + 0.5) / (F.col("n") + 0.5))
+    longer = 1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.col("length") / totals["average"]
     weight = rarity * (SATURATION + 1) * F.col("times") / (F.col("times") + SATURATION * longer)
-    # One row with two totals meets every posting.
-    weighed = postings.join(found_in, "word").join(F.broadcast(size)).select("word", "product_name", weight.alias("weight"))
+    weighed = postings.join(found_in, "word").select("word", "product_name", weight.alias("weight"))
 
     searched = with_words(actions.where(is_search()), "search_keyword").select(
         F.col("search_keyword").alias("keyword"), F.array_sort(F.array_distinct("words")).alias("words")

@@ -41,10 +41,9 @@ def abandoned(sessions: DataFrame, idle_minutes: int = 30) -> DataFrame:
     The clock is the latest time of all sessions. Output: ``session_id``, ``user_id``,
     ``order_time``, ``last_time``.
     """
-    latest = sessions.agg(F.max(epoch_seconds("last_time")).alias("latest"))
+    latest = sessions.agg(F.max(epoch_seconds("last_time"))).scalar()
     open_orders = sessions.where(F.col("order").isNotNull() & ~F.col("paid"))
-    # One row with the latest time meets every open order.
-    idle = open_orders.join(F.broadcast(latest)).where(F.col("latest") - epoch_seconds("last_time") >= 60 * idle_minutes)
+    idle = open_orders.where(latest - epoch_seconds("last_time") >= 60 * idle_minutes)
     return idle.select(
         "session_id", F.bitwise_not("order.user").alias("user_id"), F.col("order.time").alias("order_time"), "last_time"
     )
