@@ -8,9 +8,9 @@ order (the prefix filter), which leaves few documents to look at closer:
    longer prefixes. A document with too few shared ones there has no partner.
 2. Among the rest, shingles are counted. With the rarest first, prefixes avoid
    common passages, and documents with a shared one form families.
-3. Within a family, T-occurrence search finds each document's partners: inverted
-   lists that are short are merged and counted, and the longest ones are only
-   probed for the documents that could still reach the overlap (DivideSkip).
+3. Within a family, T-occurrence search finds each document's partners. Inverted
+   lists that are short are merged and counted; the longest ones are kept as a table
+   of who has which shingle, which many documents probe at once (DivideSkip).
 
 A document already in its family's largest group needs no search of its own, as
 long as every document outside has one. Large families are divided into blocks,
@@ -38,8 +38,10 @@ SIMILARITY = 80
 BLOCK = 1500
 # A prefix is longer than it must be by a tenth of the set, and so are its demands.
 LONGER = 10
-# Weight of a binary probe against reading one entry of a short list.
-PROBE = 0.05
+# A list is long from this part of the documents on; the table of long lists has so many cells at most.
+LONG_PART, TABLE_CELLS = 32, 1 << 24
+# Documents that search for partners at once.
+QUERIES = 64
 
 
 def least_overlap(size: np.ndarray | int, similarity: int = SIMILARITY) -> np.ndarray | int:
@@ -217,33 +219,33 @@ class OccurrenceIndex:
     """Inverted lists over shingle sets, searched for sets that overlap enough."""
 
     def __init__(self, sets: list[np.ndarray], similarity: int = SIMILARITY):
-        self.sets, self.similarity = sets, similarity
+        self.similarity = similarity
         self.sizes = np.array([len(s) for s in sets], np.int64)
         doc = np.repeat(np.arange(len(sets)), self.sizes)
         _, lists = np.unique(np.concatenate(sets), return_inverse=True)
-        self.of = np.split(lists, np.cumsum(self.sizes)[:-1])
-        # One ascending array of (list, document) serves for reading and for probing.
-        self.entries = np.sort(lists * len(sets) + doc)
-        self.length = np.bincount(lists)
+        length, n = np.bincount(lists), len(sets)
+        long = np.argsort(-length, kind="stable")[: TABLE_CELLS // n]
+        long = long[length[long] * LONG_PART > n]
+        column = np.full(len(length), -1)
+        column[long] = np.arange(len(long))
+        held = column[lists] >= 0
+        self.table = np.zeros((n, len(long)), np.float32)
+        self.table[doc[held], column[lists[held]]] = 1
+        # The documents of each short list, and the short lists of each document.
+        short, doc = lists[~held], doc[~held]
+        self.entries = doc[np.argsort(short, kind="stable")]
+        self.length = np.bincount(short, minlength=len(length))
         self.start = np.cumsum(self.length) - self.length
+        self.of = np.split(short, np.cumsum(np.bincount(doc, minlength=n))[:-1])
 
-    def partners(self, query: int) -> np.ndarray:
-        """Documents similar to ``query``, itself included."""
-        lists, n = self.of[query], len(self.sets)
-        least = int(least_overlap(len(lists), self.similarity))
-        lists = lists[np.argsort(self.length[lists], kind="stable")]
-        skipped = min(int(least / (PROBE * np.log2(self.length[lists[-1]] + 1) + 1)), least - 1)
-        short, long = lists[: len(lists) - skipped], lists[len(lists) - skipped:]
-        merged = self.entries[spread(self.start[short], self.length[short])] % n
-        count = np.bincount(merged, minlength=n)
-        found = np.flatnonzero(count >= least - skipped)
-        near = (100 * self.sizes[found] >= self.similarity * len(lists)) & (self.similarity * self.sizes[found] <= 100 * len(lists))
-        found = found[near]
-        probes = (long[:, None] * n + found[None]).ravel()
-        hits = _isin(probes, self.entries).reshape(len(long), len(found)).sum(0)
-        overlap = count[found] + hits
-        union = len(lists) + self.sizes[found] - overlap
-        return found[100 * overlap >= self.similarity * union]
+    def partners(self, queries: np.ndarray) -> list[np.ndarray]:
+        """For each query, the documents similar to it, itself included."""
+        overlap = (self.table[queries] @ self.table.T).astype(np.int64)
+        for row, query in zip(overlap, queries.tolist(), strict=True):
+            lists = self.of[query]
+            row += np.bincount(self.entries[spread(self.start[lists], self.length[lists])], minlength=len(self.sizes))
+        union = self.sizes[queries][:, None] + self.sizes - overlap
+        return [np.flatnonzero(row) for row in 100 * overlap >= self.similarity * union]
 
 
 def linked_groups(sets: list[np.ndarray], similarity: int = SIMILARITY) -> np.ndarray:
@@ -253,15 +255,12 @@ def linked_groups(sets: list[np.ndarray], similarity: int = SIMILARITY) -> np.nd
     size = np.ones(len(sets), np.int64)
     asked = np.zeros(len(sets), bool)
     while True:
-        largest = size.argmax()
-        waiting = np.flatnonzero(~asked & (group != largest))
+        waiting = np.flatnonzero(~asked & (group != size.argmax()))[:QUERIES]
         if not len(waiting):
             return group
-        for query in waiting:
-            if group[query] == size.argmax() and size.max() > 1:
-                continue
-            asked[query] = True
-            joined = np.unique(group[index.partners(query)])
+        asked[waiting] = True
+        for partners in index.partners(waiting):
+            joined = np.unique(group[partners])
             if len(joined) > 1:
                 group[np.isin(group, joined)] = joined[0]
                 size[joined[0]] = size[joined].sum()

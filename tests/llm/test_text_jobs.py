@@ -6,8 +6,10 @@ import collections
 import hashlib
 import random
 import re
+import time
 import uuid
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -141,6 +143,28 @@ def test_a_common_passage_spreads_over_all_shards(spark, crowd, tmp_path, monkey
     assert max(windows) < 2 * sum(windows) / shards
 
 
+def test_large_families_of_near_copies_are_linked_quickly():
+    # Made-up sets: copies of one with 1 to 60 of its 350 shingles replaced.
+    pick = np.random.default_rng(1)
+    sets = []
+    for _ in range(2000):
+        of = np.arange(350, dtype=np.uint64)
+        changed = pick.choice(350, pick.integers(1, 60), replace=False)
+        of[changed] = pick.integers(1000, 1 << 60, len(changed))
+        sets.append(np.sort(of))
+    started = time.perf_counter()
+    group = jaccard_join.linked_groups(sets)
+    assert time.perf_counter() - started < 8
+    member = np.array([np.isin(np.arange(350), s) for s in sets], np.float32)
+    overlap = member @ member.T
+    np.fill_diagonal(overlap, 350)
+    similar = 100 * overlap >= 80 * (700 - overlap)
+    smallest, before = np.arange(2000), None
+    while not np.array_equal(smallest, before):
+        before, smallest = smallest, np.where(similar, smallest, 2000).min(1)
+    assert len(np.unique(group)) == len(np.unique(smallest)) == len(np.unique(np.stack([group, smallest]), axis=1).T)
+
+
 def test_similar_documents_share_a_group(docs, empty):
     lower = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
     sets = {}
