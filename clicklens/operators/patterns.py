@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from math import ceil
 
-from pyspark.ml.fpm import FPGrowth, PrefixSpan
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,16 +21,32 @@ def order_product_sets(actions: DataFrame, min_orders: int = 3) -> DataFrame:
 
     Output: ``products``, sorted, and ``orders``. A product counts once per order, and
     repeated rows are orders of their own. All subsets of a set are listed as well.
+
+    Sets grow by one product at a time, always a later one in the order of texts. Each
+    round keeps, for every set that is frequent so far, what its orders hold after it;
+    equal remainders are one row. No task holds more than rows pass through it.
     """
-    items = F.array_distinct(id_list("order_product_ids")).alias("items")
+    items = F.array_sort(F.array_distinct(id_list("order_product_ids"))).alias("rest")
     ordered = ~is_click() & has_text("order_category_ids") & has_text("order_product_ids")
-    orders = materialize(actions.where(ordered).select(items).where(F.size("items") > 2), "order_items")
-    # The miner rounds share times orders up to a number of orders.
-    share = (min_orders - 0.5) / max(orders.count(), 1)
-    sets = orders.select("items", F.lit(0).cast("long").alias("freq")).limit(0)
-    if share < 1:
-        sets = FPGrowth(itemsCol="items", minSupport=share).fit(orders).freqItemsets
-    return sets.where(F.size("items") > 2).select(F.array_sort("items").alias("products"), F.col("freq").alias("orders"))
+    orders = actions.where(ordered).select(F.array().cast("array<string>").alias("products"), items)
+    rows = orders.where(F.size("rest") > 2).groupBy("products", "rest").agg(F.count(F.lit(1)).alias("orders"))
+    sets, size = None, 0
+    while True:
+        size += 1
+        later = rows.select("products", "rest", "orders", F.posexplode("rest").alias("at", "product")).select(
+            F.concat("products", F.array("product")).alias("products"),
+            F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"),
+            "orders",
+        )
+        able = later.where(F.size("rest") >= 3 - size)
+        grown = materialize(able.groupBy("products", "rest").agg(F.sum("orders").alias("orders")), "order_items")
+        counted = grown.groupBy("products").agg(F.sum("orders").alias("orders"))
+        frequent = materialize(counted.where(F.col("orders") >= min_orders), "product_sets")
+        if size > 2:
+            sets = frequent if sets is None else sets.unionByName(frequent)
+            if frequent.isEmpty():
+                return sets
+        rows = grown.where(F.size("rest") > 0).join(frequent.select("products"), "products", "left_semi")
 
 
 def _mined(lists: DataFrame, sessions: int) -> DataFrame:

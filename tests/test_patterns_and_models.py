@@ -53,6 +53,15 @@ def test_product_sets_equal_counting_all_subsets(odd):
     assert patterns.order_product_sets(odd, 10**9).count() == patterns.order_product_sets(odd.limit(0)).count() == 0
 
 
+def test_product_sets_are_counted_without_a_tree_in_memory(spark, monkeypatch):
+    # Made-up orders. FPGrowth keeps a tree of all orders of a product in one task.
+    monkeypatch.setattr("pyspark.ml.fpm.FPGrowth.fit", None)
+    lists = ["1,2,3,4", "4,3,2,1", "2,3,4,10", "10,2,3", "1,2,2,,3", "1,2", "null"]
+    rows = spark.createDataFrame([(-1, "7", products) for products in lists], "click_category_id long, order_category_ids string, order_product_ids string")
+    got = {tuple(r.products): r.orders for r in patterns.order_product_sets(rows, 2).collect()}
+    assert got == {("1", "2", "3"): 3, ("1", "2", "4"): 2, ("1", "3", "4"): 2, ("2", "3", "4"): 3, ("10", "2", "3"): 2, ("1", "2", "3", "4"): 2}
+
+
 def plain_patterns(lists: list[list[int]], needed: int) -> dict[tuple, int]:
     found, grown = {}, [()]
     while grown:
