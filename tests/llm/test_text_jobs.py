@@ -10,10 +10,11 @@ import time
 import uuid
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from clicklens.llm import jaccard_join, passage_dedup, quality_votes, repeats, suffix_dedup
+from clicklens.llm import jaccard_join, passage_dedup, quality_votes, repeats, suffix_dedup, units
 
 SCHEMA = "doc_id long, text string, lang string, shard int, kept_text string"
 WORDS = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -143,6 +144,27 @@ def test_a_common_passage_spreads_over_all_shards(spark, crowd, tmp_path, monkey
     assert max(windows) < 2 * sum(windows) / shards
 
 
+def test_runs_at_a_crowded_anchor_are_not_sent_window_by_window():
+    """Made-up texts with short common phrases, of which equal windows must still meet."""
+    pick = random.Random(3)
+    phrases = ["".join(pick.choices("abcdefgh", k=40)) for _ in range(5)]
+    raws = ["".join(pick.choice(phrases) + "".join(pick.choices("uvwxyz", k=pick.choice([0, 2, 30]))) for _ in range(20)) for _ in range(50)]
+    texts = units.Texts.of(pa.array(range(50), pa.int64()), pa.array(raws))
+    seen, length, times = units.Bytes(texts), 50, 9
+    anchors = np.unique(repeats.anchor_runs(seen, length, 16)[3] & ~np.uint64(63)) | np.uint64(times)
+    whole, *divided = (repeats.Runs(texts, seen, length, 16, [anchors.tobytes()], crowd) for crowd in (times + 1, times, times - 2, 1))
+    assert not whole.crowded.any()
+    for runs in divided:
+        assert runs.crowded.all()
+        windows = units.spread(runs.start, runs.count)
+        assert sorted(windows) == sorted(units.spread(whole.start, whole.count))
+        meets = collections.defaultdict(set)
+        for at, core in zip(windows.tolist(), np.repeat(runs.core, runs.count).tolist(), strict=True):
+            meets[texts.data[at:at + length].tobytes()].add(core)
+        assert {len(cores) for cores in meets.values()} == {1}
+    assert divided[0].size.sum() < 2 * whole.size.sum()
+
+
 def test_large_families_of_near_copies_are_linked_quickly():
     # Made-up sets: copies of one with 1 to 60 of its 350 shingles replaced.
     pick = np.random.default_rng(1)
